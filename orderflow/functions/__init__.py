@@ -5,13 +5,15 @@ from orderflow.functions.measures import (
     cents_to_amount,
     days_between,
     hours_between,
+    mean_cents,
     mean_rounded,
     pct,
     round_ratio,
+    round_to_int,
     sum_cents,
 )
 
 __all__ = [
     "cents", "cents_to_amount", "days_between", "hours_between",
-    "mean_rounded", "pct", "round_ratio", "sum_cents",
+    "mean_cents", "mean_rounded", "pct", "round_ratio", "round_to_int", "sum_cents",
 ]

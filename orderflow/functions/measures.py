@@ -37,21 +37,33 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return days_between(s, e) * 24 + F.hour(e).cast("long") - F.hour(s).cast("long")
 
 
-def round_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int) -> Column:
+def round_ratio(numerator: ColumnOrName, denominator: ColumnOrName, decimals: int,
+                wide: bool = False) -> Column:
     """``numerator / denominator`` rounded half away from zero, as a double.
 
     Both inputs are integers. Computes ``sign(n) * ((2|n|m + d) div 2d) / m`` with
     ``m = 10^decimals`` in exact integer arithmetic. NULL when the denominator is
-    0 or NULL, or the numerator is NULL.
+    0 or NULL, or the numerator is NULL. ``wide`` carries the intermediate
+    products as 38-digit decimals for numerators that may exceed a long.
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
+    kind = "decimal(38,0)" if wide else "long"
+    n = _col(numerator).cast(kind)
+    d = _col(denominator).cast(kind)
     m = 10 ** decimals
-    q = F.call_function("div", F.abs(n) * (2 * m) + d, d * 2)
+    q = F.call_function("div", F.abs(n) * F.lit(2 * m).cast(kind) + d, d * F.lit(2).cast(kind))
     value = F.when(n < 0, -q).otherwise(q).cast("double") / F.lit(float(m))
     return F.when(d != 0, value)
 
 
+def round_to_int(numerator: ColumnOrName, denominator: ColumnOrName, wide: bool = False) -> Column:
+    """``numerator / denominator`` rounded half away from zero to a whole number (long)."""
+    kind = "decimal(38,0)" if wide else "long"
+    n = _col(numerator).cast(kind)
+    d = _col(denominator).cast(kind)
+    q = F.call_function("div", F.abs(n) * F.lit(2).cast(kind) + d, d * F.lit(2).cast(kind))
+    return F.when(d != 0, F.when(n < 0, -q).otherwise(q))
+
+
 def pct(part: ColumnOrName, whole: ColumnOrName, decimals: int = 2) -> Column:
     """``100 * part / whole`` rounded half away from zero; NULL if whole is 0."""
     return round_ratio(_col(part).cast("long") * 100, whole, decimals)
@@ -72,6 +84,11 @@ def sum_cents(amount: ColumnOrName) -> Column:
     return F.sum(cents(amount))
 
 
+def mean_cents(total_cents: ColumnOrName, count: ColumnOrName) -> Column:
+    """Mean money amount from a sum in cents and a count, rounded to whole cents."""
+    return round_ratio(total_cents, count, 0) / F.lit(100.0)
+
+
 def cents_to_amount(total_cents: ColumnOrName) -> Column:
     """Whole cents back to a money amount with two decimals."""
     return _col(total_cents).cast("double") / F.lit(100.0)

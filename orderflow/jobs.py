@@ -1,18 +1,84 @@
-"""Runnable entry points: each takes a SparkSession and the folder holding the
-tables as Parquet (``{path}/shop_orders.parquet`` and so on) and returns the
-analysis as a lazy DataFrame with default parameters."""
+"""Runnable entry points.
+
+Each job takes a SparkSession and the folder holding the tables as Parquet
+(``{path}/shop_orders.parquet`` and so on), and returns its analysis as a lazy
+DataFrame computed with default parameters.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.model import load_tables
-from orderflow.plans import funnel
+from orderflow.plans import audit, explore, funnel, orders, primary, root_cause, segments, sellers, trends
+
+
+def _run(analysis):
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return analysis(load_tables(spark, path))
+
+    job.__name__ = analysis.__name__
+    job.__qualname__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+# Exploration
+orders_profile = _run(explore.orders_profile)
+status_distribution = _run(explore.status_distribution)
+daily_volume = _run(explore.daily_volume)
+customer_geography = _run(explore.customer_geography)
+payment_mix = _run(explore.payment_mix)
+
+# Data quality
+quality_audit = _run(audit.quality_audit)
+quality_violations = _run(audit.quality_violations)
+duplicate_rows_report = _run(audit.duplicate_rows_report)
+referential_integrity = _run(audit.referential_integrity)
+column_null_profile = _run(audit.column_null_profile)
+
+# Funnel
+fulfillment_funnel = _run(funnel.fulfillment_funnel)
+stage_durations = _run(funnel.stage_durations)
+revenue_impact = _run(funnel.revenue_impact)
+positively_reviewed_orders = _run(funnel.positively_reviewed_orders)
+order_totals = _run(funnel.order_totals)
+daily_funnel = _run(funnel.daily_funnel)
+stage_duration_histogram = _run(funnel.stage_duration_histogram)
+monthly_stage_durations = _run(funnel.monthly_stage_durations)
+
+# Segments
+funnel_by_state = _run(segments.funnel_by_state)
+funnel_by_payment_type = _run(segments.funnel_by_payment_type)
+funnel_by_category = _run(segments.funnel_by_category)
+reviews_by_delivery_delay = _run(segments.reviews_by_delivery_delay)
+weekday_performance = _run(segments.weekday_performance)
+cross_state_shipping = _run(segments.cross_state_shipping)
+shipping_routes = _run(segments.shipping_routes)
+city_delivery_performance = _run(segments.city_delivery_performance)
+delivery_time_by_state = _run(segments.delivery_time_by_state)
 
+# Trends
+monthly_trends = _run(trends.monthly_trends)
+status_by_month = _run(trends.status_by_month)
+category_monthly_trend = _run(trends.category_monthly_trend)
+state_monthly_trends = _run(trends.state_monthly_trends)
+hourly_purchase_profile = _run(trends.hourly_purchase_profile)
 
-def fulfillment_funnel(spark: SparkSession, path: str) -> DataFrame:
-    return funnel.fulfillment_funnel(load_tables(spark, path))
+# Root causes
+cancellation_causes = _run(root_cause.cancellation_causes)
+review_diagnosis = _run(root_cause.review_diagnosis)
+negative_reviews_by_category = _run(root_cause.negative_reviews_by_category)
 
+# Order grain
+primary_payment_per_order = _run(primary.primary_payment_per_order)
+primary_item_per_order = _run(primary.primary_item_per_order)
+primary_review_per_order = _run(primary.primary_review_per_order)
+order_fact = _run(orders.order_fact)
+payment_reconciliation = _run(orders.payment_reconciliation)
+repeat_customers = _run(orders.repeat_customers)
 
-def stage_durations(spark: SparkSession, path: str) -> DataFrame:
-    return funnel.stage_durations(load_tables(spark, path))
+# Sellers and catalogue
+top_sellers = _run(sellers.top_sellers)
+seller_performance = _run(sellers.seller_performance)
+category_translation_coverage = _run(sellers.category_translation_coverage)
