@@ -82,3 +82,56 @@ repeat_customers = _run(orders.repeat_customers)
 top_sellers = _run(sellers.top_sellers)
 seller_performance = _run(sellers.seller_performance)
 category_translation_coverage = _run(sellers.category_translation_coverage)
+
+
+# Landed review files
+def _landing_lines(spark: SparkSession, path: str) -> DataFrame:
+    from orderflow.model import read_table
+
+    return read_table(spark, path, "landing_lines")
+
+
+def _load_reviews(spark: SparkSession, path: str) -> str:
+    from orderflow.session import workspace
+    from orderflow.sources import review_load
+
+    target = workspace(spark, "review-load")
+    review_load.load_landed_reviews(spark, _landing_lines(spark, path), target)
+    return target
+
+
+def landing_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Review export files in the landing area with landing date, line count and the file each repeats."""
+    from orderflow.sources import landing
+
+    return landing.landing_scan(_landing_lines(spark, path))
+
+
+def ingest_landing_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Load the landed review files; return the rows the load appended to the reviews table."""
+    from orderflow.sources import review_load
+
+    return review_load.loaded_reviews(spark, _load_reviews(spark, path))
+
+
+def landing_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Load the landed review files; return the quarantined records."""
+    from orderflow.sources import review_load
+
+    return review_load.quarantined(spark, _load_reviews(spark, path))
+
+
+def load_history(spark: SparkSession, path: str) -> DataFrame:
+    """Load the landed review files; return the per-file load audit."""
+    from orderflow.sources import review_load
+
+    return review_load.load_history(spark, _load_reviews(spark, path))
+
+
+def reviews_after_load(spark: SparkSession, path: str) -> DataFrame:
+    """The reviews table after the landed review files were loaded into it."""
+    from orderflow.model import read_table
+    from orderflow.sources import review_load
+
+    target = _load_reviews(spark, path)
+    return review_load.reviews_after_load(read_table(spark, path, "reviews"), spark, target)

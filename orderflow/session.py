@@ -52,3 +52,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def workspace(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs under the shared checkpoint folder.
+
+    Falls back to a new local temporary folder only when the session names no
+    checkpoint folder (local runs and tests).
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="orderflow-"))
+    return f"{base.rstrip('/')}/orderflow/{name}-{uuid.uuid4().hex[:12]}"
