@@ -135,3 +135,21 @@ def reviews_after_load(spark: SparkSession, path: str) -> DataFrame:
 
     target = _load_reviews(spark, path)
     return review_load.reviews_after_load(read_table(spark, path, "reviews"), spark, target)
+
+
+def analytics_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Run and publish the eighteen analyses; one row per analysis with its result row count."""
+    from orderflow.plans.refresh import analytics_refresh as refresh
+    from orderflow.session import workspace
+
+    return refresh(spark, load_tables(spark, path), workspace(spark, "analytics"))
+
+
+def export_funnel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Write the fulfillment funnel as a CSV file in the published format; return the file's lines."""
+    from orderflow.session import workspace
+    from orderflow.sources.export import export_csv, read_lines
+
+    folder = export_csv(funnel.fulfillment_funnel(load_tables(spark, path)),
+                        workspace(spark, "funnel-csv"), order=["step_num"])
+    return read_lines(spark, folder)
