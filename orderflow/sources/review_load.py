@@ -134,3 +134,10 @@ def load_history(spark: SparkSession, target: str, since: dt.datetime | None = N
 def reviews_after_load(base_reviews: DataFrame, spark: SparkSession, target: str) -> DataFrame:
     """The reviews table as stored, followed by every accepted landed record."""
     return base_reviews.unionByName(loaded_reviews(spark, target))
+
+
+def loaded_reviews_of(spark: SparkSession, target: str, load_id: str) -> DataFrame:
+    """Accepted rows of one committed load."""
+    schema = T.StructType([*REVIEWS.fields, T.StructField("load_id", T.StringType())])
+    return (_read(spark, f"{target}/reviews", schema).filter(F.col("load_id") == load_id)
+            .select(*REVIEWS.fieldNames()))
