@@ -153,3 +153,15 @@ def export_funnel_csv(spark: SparkSession, path: str) -> DataFrame:
     folder = export_csv(funnel.fulfillment_funnel(load_tables(spark, path)),
                         workspace(spark, "funnel-csv"), order=["step_num"])
     return read_lines(spark, folder)
+
+
+# Approximate
+def _approx(name):
+    from orderflow.plans import approx
+
+    return _run(getattr(approx, name))
+
+
+approx_monthly_customers = _approx("approx_monthly_customers")
+approx_delivery_quantiles = _approx("approx_delivery_quantiles")
+approx_top_sellers = _approx("approx_top_sellers")

@@ -1,0 +1,63 @@
+"""Heavy hitters in one pass with mergeable Misra-Gries summaries.
+
+Each task folds its rows, one Arrow batch at a time, into at most ``k``
+counters; when more keys are seen, every counter is lowered by the
+(k+1)-th largest count and non-positive ones are dropped. A key's counter
+then underestimates its true count by at most (rows of the task) / (k + 1).
+Summaries of all tasks are added up with one small group-by, so the merged
+estimate is at most N / (k + 1) below the truth and never above it.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Ship the per-task summary function to Python workers by value, so executors
+# need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _summarize(key: str, k: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            counters = counters.add(pdf[key].value_counts(dropna=False), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values.astype("int64"),
+                            "rows": 0})
+        out["key"] = out["key"].where(out["key"].notna(), None)
+        # One marker row per task carries the task's row count.
+        marker = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
+        yield pd.concat([out.assign(marker=False), marker.assign(marker=True)], ignore_index=True)
+
+    return fold
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, error: float) -> DataFrame:
+    """Keys holding at least ``share`` of all rows, with count estimates within ``error`` of the row count.
+
+    Returns (key, est_count, est_share, total_rows); every key with at least
+    ``share`` of the rows is returned, and no key with less than
+    ``share - error`` of them.
+    """
+    k = math.ceil(1 / error)
+    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
+        _summarize(key, k), "key string, count long, rows long, marker boolean")
+    merged = summaries.groupBy("key", "marker").agg(F.sum("count").alias("est_count"), F.sum("rows").alias("_rows"))
+    # The merged summary holds at most k keys per task, so one task can total it.
+    total = F.sum("_rows").over(Window.partitionBy())
+    return (merged.withColumn("total_rows", total).filter(~F.col("marker"))
+            .filter(F.col("est_count") >= (share - error) * F.col("total_rows"))
+            .select("key", F.col("est_count").cast("double").alias("est_count"),
+                    (F.col("est_count") / F.col("total_rows")).alias("est_share"), "total_rows"))
