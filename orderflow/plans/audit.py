@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import pct
 from orderflow.functions.sqltext import pct_sql
-from orderflow.model import KEY_COLUMNS, Tables
+from orderflow.model import KEY_COLUMNS, TABLE_SCHEMAS, Tables
 from orderflow.operators import outcomes as o
 
 
@@ -221,3 +221,13 @@ def column_null_profile(t: Tables) -> DataFrame:
                     F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
                     F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
                     pct(F.coalesce("null_count", F.lit(0)), F.coalesce("rows", F.lit(0))).alias("null_pct")))
+
+
+def _null_profile_sql(name: str, column: str) -> str:
+    return (f"SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count, "
+            f"{pct_sql(f'count(*) - count({column})', 'count(*)')} AS null_pct FROM {name}")
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _null_profile_sql(name, f.name) for name, schema in TABLE_SCHEMAS.items() for f in schema.fields)

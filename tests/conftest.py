@@ -56,9 +56,24 @@ def medium(spark):
 
 
 @pytest.fixture(scope="session")
-def duck():
-    """DuckDB over the sf0.01 tables, one view per table."""
+def odd(spark):
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return load_tables(spark, data_dir("odd"))
+
+
+def duck_over(scale: str):
+    """DuckDB with one view per stored table of ``scale``."""
     con = duckdb.connect()
     for name in [*TABLE_SCHEMAS, "landing_lines"]:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir('sf0.01')}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir(scale)}/{name}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_over("odd")

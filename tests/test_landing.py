@@ -70,3 +70,12 @@ def test_prefix_sum_blocks_agree(spark):
     a = {r.n: r.s for r in prefix_sum(df, ["g"], "n", "v", "s", block_size=7).collect()}
     b = {r.n: r.s for r in prefix_sum(df, ["g"], "n", "v", "s", block_size=1000).collect()}
     assert a == b and a[499] == sum(i % 3 for i in range(1, 500))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_matches_reference_sql(spark, scale):
+    from tests.conftest import duck_over
+    from tests.oracle import assert_matches_sql
+
+    lines = read_table(spark, data_dir(scale), "landing_lines")
+    assert_matches_sql(landing.landing_scan(lines), duck_over(scale), landing.LANDING_SCAN_SQL)
