@@ -62,11 +62,13 @@ def analytics_refresh(spark: SparkSession, t: Tables, root: str, namespace: str
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
     counts = []
     for name, analysis in ANALYSES.items():
-        result = analysis(t)
+        # Computed once; the table and the CSV file are both written from it.
+        result = analysis(t).cache()
         publish(spark, result, namespace, name, f"{root}/tables/{name}/run={run}")
         stored = spark.table(f"{namespace}.{name}")
         decimals = {f.name: (1 if f.name in ONE_DECIMAL else 2) for f in stored.schema.fields}
-        export_csv(analysis(t), f"{root}/csv/{name}/run={run}", decimals=decimals)
+        export_csv(result, f"{root}/csv/{name}/run={run}", decimals=decimals)
+        result.unpersist()
         counts.append(stored.agg(F.count(F.lit(1)).alias("result_rows")).select(
             F.lit(name).alias("analysis"), "result_rows"))
     out = counts[0]

@@ -83,3 +83,23 @@ def test_create_tables(spark):
     assert spark.table("raw_test.shop_orders").count() == 0
     assert spark.table("raw_test.customers").schema == CUSTOMERS
     assert spark.table("raw_test.shop_orders").select(F.col("order_id")).columns == ["order_id"]
+
+
+def test_refresh_publishes_tables_and_csv(spark, small):
+    import glob
+
+    from orderflow.plans.funnel import fulfillment_funnel
+    from orderflow.plans.refresh import analytics_refresh
+
+    root = tempfile.mkdtemp(prefix="refresh-")
+    counts = {r.analysis: r.result_rows for r in analytics_refresh(spark, small, root, "analytics_t").collect()}
+    assert len(counts) == 18 and counts["fulfillment_funnel"] == 5
+    analytics_refresh(spark, small, root, "analytics_t")
+    assert spark.table("analytics_t.fulfillment_funnel").count() == 5
+    assert sorted(map(tuple, spark.table("analytics_t.fulfillment_funnel").collect())) == sorted(
+        map(tuple, fulfillment_funnel(small).collect()))
+    files = glob.glob(f"{root}/csv/fulfillment_funnel/*/part-*")
+    assert len(files) == 2
+    lines = open(files[0]).read().split("\n")
+    assert lines[0] == "STEP_NUM,STEP_NAME,USERS,PCT_OF_TOTAL,STEP_CONVERSION_PCT,USERS_LOST,DROP_OFF_PCT"
+    assert lines[1].startswith("1,Created,") and lines[1].endswith(",100.00,,,")
