@@ -82,6 +82,9 @@ repeat_customers = _run(orders.repeat_customers)
 top_sellers = _run(sellers.top_sellers)
 seller_performance = _run(sellers.seller_performance)
 category_translation_coverage = _run(sellers.category_translation_coverage)
+seller_handover_performance = _run(sellers.seller_handover_performance)
+freight_share_by_category = _run(sellers.freight_share_by_category)
+review_response_time = _run(root_cause.review_response_time)
 
 
 # Landed review files

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions import pct
-from orderflow.functions.sqltext import days_sql, mean_sql, pct_sql
+from orderflow.functions import hours_between, pct
+from orderflow.functions.sqltext import days_sql, hours_sql, mean_sql, pct_sql
 from orderflow.model import Tables
 from orderflow.operators import outcomes as o
 from orderflow.operators.picks import first_item, latest_review, one_row_per_order
@@ -139,3 +139,30 @@ SELECT category, reviewed_orders, negative_orders, {pct_sql('negative_orders', '
   {pct_sql('late_negative', 'negative_orders')} AS late_negative_pct
 FROM g ORDER BY negative_pct DESC NULLS LAST, category
 """
+
+
+def review_response_time(t: Tables) -> DataFrame:
+    """How fast reviews are answered, per score: mean and median hours from creation to answer.
+
+    Distinct review rows count once; reviews without an answer time are
+    counted as unanswered and left out of the durations.
+    """
+    reviews = t.reviews.distinct()
+    hours = hours_between("review_creation_date", "review_answer_timestamp")
+    return (reviews.groupBy("review_score")
+            .agg(_n().alias("reviews"), F.count_if(F.col("review_answer_timestamp").isNull()).alias("unanswered"),
+                 o.mean_where(hours, None, 1).alias("avg_hours_to_answer"),
+                 F.round(F.median(hours), 1).alias("median_hours_to_answer"),
+                 o.rate(hours <= 24).alias("answered_within_day_pct"))
+            .orderBy(F.col("review_score").asc_nulls_last()))
+
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM reviews),
+h AS (SELECT review_score, review_answer_timestamp,
+        {hours_sql('review_creation_date', 'review_answer_timestamp')} AS hours FROM r)
+SELECT review_score, count(*) AS reviews, count(*) FILTER (WHERE review_answer_timestamp IS NULL) AS unanswered,
+  {mean_sql('hours')} AS avg_hours_to_answer, round(quantile_cont(hours, 0.5), 1) AS median_hours_to_answer,
+  {pct_sql('count(*) FILTER (WHERE hours <= 24)', N)} AS answered_within_day_pct
+FROM h GROUP BY review_score ORDER BY review_score NULLS LAST
+"""

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions import cents, cents_to_amount, pct, round_ratio
-from orderflow.functions.sqltext import cents_sql, pct_sql, round_ratio_sql
+from orderflow.functions import cents, cents_to_amount, days_between, pct, round_ratio
+from orderflow.functions.sqltext import cents_sql, days_sql, pct_sql, round_ratio_sql
 from orderflow.model import Tables
 from orderflow.operators import outcomes as o
 from orderflow.operators.picks import one_row_per_order
+from orderflow.operators.trends import month_of
+from orderflow.plans.primary import items_with_category
 
 
 def top_sellers(t: Tables, top: int = 20) -> DataFrame:
@@ -120,3 +122,76 @@ FROM p LEFT JOIN i ON p.category_local IS NOT DISTINCT FROM i.category_local
 LEFT JOIN category_translation tr ON p.category_local = tr.product_category_name
 ORDER BY item_rows DESC, category_local NULLS LAST
 """
+
+
+def seller_handover_performance(t: Tables) -> DataFrame:
+    """Per seller state and purchase month: item rows handed to the carrier late against the seller's deadline.
+
+    An item is late when its order's carrier hand-over is after the item's
+    ``shipping_limit_date``; ``avg_slack_days`` is the mean calendar days from
+    the hand-over to the deadline (negative when late) over handed-over items.
+    Items of unknown orders or sellers are left out.
+    """
+    orders = one_row_per_order(t.orders).select("order_id", "order_purchase_timestamp",
+                                                "order_delivered_carrier_date")
+    items = (t.order_items.join(orders, "order_id", "inner")
+             .join(t.sellers.select("seller_id", "seller_state"), "seller_id", "inner"))
+    slack = days_between(o.shipped(), F.col("shipping_limit_date"))
+    handed = o.shipped().isNotNull()
+    return (items.filter(o.purchased().isNotNull())
+            .groupBy("seller_state", month_of(o.purchased()).alias("month"))
+            .agg(F.count(F.lit(1)).alias("item_rows"),
+                 F.count_if(handed).alias("handed_over"),
+                 F.count_if(o.shipped() > F.col("shipping_limit_date")).alias("late_items"),
+                 o.mean_where(slack, handed, 1).alias("avg_slack_days"))
+            .withColumn("late_pct", pct("late_items", "handed_over"))
+            .orderBy(F.col("seller_state").asc_nulls_last(), "month"))
+
+
+SELLER_HANDOVER_PERFORMANCE_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_purchase_timestamp, order_delivered_carrier_date FROM shop_orders),
+j AS (SELECT i.*, o.order_purchase_timestamp, o.order_delivered_carrier_date, s.seller_state
+      FROM order_items i JOIN o ON i.order_id = o.order_id JOIN sellers s ON i.seller_id = s.seller_id
+      WHERE o.order_purchase_timestamp IS NOT NULL)
+SELECT seller_state, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, count(*) AS item_rows,
+  count(order_delivered_carrier_date) AS handed_over,
+  count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date) AS late_items,
+  {round_ratio_sql(f"CAST(sum({days_sql('order_delivered_carrier_date', 'shipping_limit_date')}) AS BIGINT)",
+                   f"count({days_sql('order_delivered_carrier_date', 'shipping_limit_date')})", 1)} AS avg_slack_days,
+  {pct_sql("count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date)", "count(order_delivered_carrier_date)")} AS late_pct
+FROM j GROUP BY 1, 2 ORDER BY seller_state NULLS LAST, month
+"""
+
+
+def freight_share_by_category(t: Tables) -> DataFrame:
+    """Per English product category: item rows, goods and freight value, and freight's share of the total.
+
+    Every item row with a known, translated product counts; amounts are summed
+    in whole cents over items with both a price and a freight value.
+    """
+    items = items_with_category(t).filter(F.col("category").isNotNull())
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    price_c = F.sum(F.when(both, cents("price")))
+    freight_c = F.sum(F.when(both, cents("freight_value")))
+    return (items.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("item_rows"), price_c.alias("_p"), freight_c.alias("_f"))
+            .select("category", "item_rows", cents_to_amount("_p").alias("goods_value"),
+                    cents_to_amount("_f").alias("freight_value"),
+                    pct("_f", F.col("_p") + F.col("_f")).alias("freight_share_pct"),
+                    (round_ratio("_f", "item_rows", 0) / F.lit(100.0)).alias("avg_freight_per_item"))
+            .orderBy(F.col("freight_share_pct").desc_nulls_last(), "category"))
+
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
+WITH j AS (
+  SELECT i.*, tr.product_category_name_english AS category,
+    CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL THEN {cents_sql('price')} END AS p,
+    CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL THEN {cents_sql('freight_value')} END AS f
+  FROM order_items i JOIN products pr ON i.product_id = pr.product_id
+  JOIN category_translation tr ON pr.product_category_name = tr.product_category_name),
+g AS (SELECT category, count(*) AS item_rows, CAST(sum(p) AS BIGINT) AS p, CAST(sum(f) AS BIGINT) AS f FROM j GROUP BY category)
+SELECT category, item_rows, CAST(p AS DOUBLE) / 100 AS goods_value, CAST(f AS DOUBLE) / 100 AS freight_value,
+  {pct_sql('f', 'p + f')} AS freight_share_pct,
+  {round_ratio_sql('f', 'item_rows', 0)} / 100 AS avg_freight_per_item
+FROM g ORDER BY freight_share_pct DESC NULLS LAST, category
+"""
