@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,9 +138,8 @@ def item_totals(items: DataFrame) -> DataFrame:
 
 
 def _decimal_fraction(x: float) -> tuple[int, int]:
-    from decimal import Decimal
-    num, den = Decimal(str(x)).as_integer_ratio()
-    return num, den
+    """A parameter such as 0.01 as the exact fraction of its decimal text (1, 100)."""
+    return Decimal(str(x)).as_integer_ratio()
 
 
 def revenue_impact(t: Tables, uplift: float = 0.01) -> DataFrame:
@@ -184,11 +185,13 @@ def revenue_impact(t: Tables, uplift: float = 0.01) -> DataFrame:
 
 
 def _value_sql(users: str, num: str | None, den: str | None) -> str:
+    """Revenue per point in dollars: cents rounded half away from zero, then divided by 100."""
     if num is None:
-        return round_ratio_sql(f"CAST({users} AS HUGEINT) * v_cents", "100", 0).replace("AS DOUBLE) / 1", "AS DOUBLE) / 100")
-    r6 = f"(CASE WHEN {den} <> 0 THEN (2 * CAST({num} AS HUGEINT) * 1000000 + {den}) // (2 * {den}) END)"
-    return round_ratio_sql(f"(CAST({users} AS HUGEINT) * {r6} * v_cents)", "100000000", 0).replace(
-        "AS DOUBLE) / 1", "AS DOUBLE) / 100")
+        cents_value = round_ratio_sql(f"CAST({users} AS HUGEINT) * v_cents", "100", 0)
+    else:
+        r6 = f"(CASE WHEN {den} <> 0 THEN (2 * CAST({num} AS HUGEINT) * 1000000 + {den}) // (2 * {den}) END)"
+        cents_value = round_ratio_sql(f"(CAST({users} AS HUGEINT) * {r6} * v_cents)", "100000000", 0)
+    return f"({cents_value} / 100)"
 
 
 REVENUE_IMPACT_SQL = f"""

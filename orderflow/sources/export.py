@@ -11,7 +11,7 @@ keeps the result's order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ def csv_lines(df: DataFrame, order: list[str] | None = None,
     line = F.concat_ws(",", *[_field(F.col(f.name), f.dataType, decimals.get(f.name)) for f in df.schema.fields])
     spark = df.sparkSession
     if order:
-        body = df.select(F.row_number().over(_window(order)).alias("line_number"), line.alias("line"))
+        body = df.select(F.row_number().over(Window.orderBy(*order)).alias("line_number"), line.alias("line"))
     else:
         body = df.coalesce(1).select((F.monotonically_increasing_id() + 1).alias("line_number"), line.alias("line"))
     head = spark.createDataFrame([(0, header)], "line_number int, line string")
@@ -50,12 +50,6 @@ def csv_lines(df: DataFrame, order: list[str] | None = None,
         (F.col("line_number") + 1).cast("long").alias("line_number"), "line")
 
 
-def _window(order: list[str]):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
-
-
 def export_csv(df: DataFrame, path: str, order: list[str] | None = None,
                decimals: dict[str, int] | None = None) -> str:
     """Write ``df`` as one CSV file under the folder ``path``; return the folder."""
