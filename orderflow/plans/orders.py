@@ -109,14 +109,20 @@ WHERE outcome <> 'match'
 
 
 def repeat_customers(t: Tables) -> DataFrame:
-    """Persons (``customer_unique_id``) with two or more orders across all their customer ids."""
+    """Persons (``customer_unique_id``) with two or more orders across all their customer ids.
+
+    Orders are reduced to one row per order, then counted per (person,
+    customer id) and per person, so no distinct count over orders is needed.
+    """
     joined = one_row_per_order(t.orders).join(
         t.customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
-    return (joined.groupBy("customer_unique_id")
-            .agg(F.count_distinct("customer_id").alias("customer_ids"),
-                 F.count_distinct("order_id").alias("orders"),
-                 F.min(o.purchased()).alias("first_purchase"), F.max(o.purchased()).alias("last_purchase"),
-                 F.count_if(o.is_delivered()).alias("delivered_orders"))
+    per_id = joined.groupBy("customer_unique_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.min(o.purchased()).alias("_first"),
+        F.max(o.purchased()).alias("_last"), F.count_if(o.is_delivered()).alias("_delivered"))
+    return (per_id.groupBy("customer_unique_id")
+            .agg(F.count(F.lit(1)).alias("customer_ids"), F.sum("_orders").cast("long").alias("orders"),
+                 F.min("_first").alias("first_purchase"), F.max("_last").alias("last_purchase"),
+                 F.sum("_delivered").cast("long").alias("delivered_orders"))
             .filter(F.col("orders") >= 2)
             .orderBy(F.col("orders").desc(), "customer_unique_id"))
 

@@ -17,21 +17,24 @@ from orderflow.plans.primary import items_with_category
 def top_sellers(t: Tables, top: int = 20) -> DataFrame:
     """The ``top`` sellers by item revenue, with freight, item rows, orders, customer states and cancellations.
 
-    One seller can hold a large share of all item rows. Sums and counts are
-    combined map-side before the shuffle on ``seller_id``; the distinct counts
-    are planned by Spark as a group-by on (seller, value) first, which spreads
-    a hot seller over many partitions.
+    Items are first summed per (seller, order): that key spreads even a seller
+    holding a large share of all rows over many partitions, and it turns the
+    per-seller order counts into plain counts instead of distinct counts. Only
+    the customer-state count stays distinct.
     """
+    per_order = t.order_items.groupBy("seller_id", "order_id").agg(
+        F.sum(cents("price")).alias("_price"), F.sum(cents("freight_value")).alias("_freight"),
+        F.count(F.lit(1)).alias("_items"))
     orders = one_row_per_order(t.orders).select("order_id", "customer_id", "order_status")
-    joined = (t.order_items.join(orders, "order_id", "left")
+    joined = (per_order.join(orders, "order_id", "left")
               .join(t.customers.select("customer_id", "customer_state"), "customer_id", "left"))
     return (joined.groupBy("seller_id")
-            .agg(cents_to_amount(F.sum(cents("price"))).alias("revenue"),
-                 cents_to_amount(F.sum(cents("freight_value"))).alias("freight"),
-                 F.count(F.lit(1)).alias("item_rows"),
-                 F.count_distinct("order_id").alias("orders"),
+            .agg(cents_to_amount(F.sum("_price")).alias("revenue"),
+                 cents_to_amount(F.sum("_freight")).alias("freight"),
+                 F.sum("_items").cast("long").alias("item_rows"),
+                 F.count(F.lit(1)).alias("orders"),
                  F.count_distinct("customer_state").alias("customer_states"),
-                 F.count_distinct(F.when(o.is_canceled(), F.col("order_id"))).alias("canceled_orders"))
+                 F.count_if(o.is_canceled()).alias("canceled_orders"))
             .orderBy(F.col("revenue").desc_nulls_last(), "seller_id")
             .limit(top))
 
@@ -48,22 +51,31 @@ GROUP BY seller_id ORDER BY revenue DESC NULLS LAST, seller_id LIMIT 20
 
 
 def seller_performance(t: Tables) -> DataFrame:
-    """Per seller: items, orders, revenue, delivered and on-time orders, late hand-overs and mean review score."""
+    """Per seller: items, orders, revenue, delivered and on-time orders, late hand-overs and mean review score.
+
+    Items joined to their order are summed per (seller, order) first, so every
+    per-seller order measure is a plain count over that grain.
+    """
     orders = one_row_per_order(t.orders).select(
         "order_id", "order_status", "order_delivered_carrier_date", "order_delivered_customer_date",
         "order_estimated_delivery_date", F.lit(True).alias("_known"))
-    items = t.order_items.join(orders, "order_id", "left")
-    per_seller = items.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("item_rows"),
-        F.count_distinct(F.when(F.col("_known"), F.col("order_id"))).alias("orders"),
-        cents_to_amount(F.sum(cents("price"))).alias("revenue"),
-        F.count_distinct(F.when(o.is_delivered(), F.col("order_id"))).alias("delivered_orders"),
-        F.count_distinct(F.when(o.is_delivered() & o.on_time_ts(), F.col("order_id"))).alias("_on_time"),
-        F.count_if(o.shipped() > F.col("shipping_limit_date")).alias("late_handover_items"),
+    per_order = (t.order_items.join(orders, "order_id", "left")
+                 .groupBy("seller_id", "order_id")
+                 .agg(F.count(F.lit(1)).alias("_items"), F.sum(cents("price")).alias("_price"),
+                      F.count_if(o.shipped() > F.col("shipping_limit_date")).alias("_late"),
+                      F.max("_known").alias("_known"),
+                      F.max(o.is_delivered()).alias("_delivered"),
+                      F.max(o.is_delivered() & o.on_time_ts()).alias("_on_time")))
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.sum("_items").cast("long").alias("item_rows"),
+        F.count_if(F.col("_known")).alias("orders"),
+        cents_to_amount(F.sum("_price")).alias("revenue"),
+        F.count_if(F.col("_delivered")).alias("delivered_orders"),
+        F.count_if(F.col("_on_time")).alias("_on_time"),
+        F.sum("_late").cast("long").alias("late_handover_items"),
     )
-    seller_orders = t.order_items.select("seller_id", "order_id").distinct()
     reviews = t.reviews.distinct().select("order_id", "review_score")
-    scores = (seller_orders.join(reviews, "order_id", "inner").groupBy("seller_id")
+    scores = (per_order.select("seller_id", "order_id").join(reviews, "order_id", "inner").groupBy("seller_id")
               .agg(round_ratio(F.sum("review_score"), F.count("review_score"), 2).alias("avg_review_score")))
     return (per_seller.join(scores, "seller_id", "left")
             .select("seller_id", "item_rows", "orders", "revenue", "delivered_orders",
