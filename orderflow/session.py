@@ -67,3 +67,16 @@ def workspace(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="orderflow-"))
     return f"{base.rstrip('/')}/orderflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder the session names; raises when there is none.
+
+    Jobs that cut lineage with ``DataFrame.checkpoint`` need it on shared storage.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not current:
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return current

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.model import REVIEWS
+from orderflow.session import require_checkpoint_dir
 from orderflow.sources import landing
 
 HISTORY = T.StructType([
@@ -92,7 +93,10 @@ def load_landed_reviews(spark: SparkSession, lines: DataFrame, target: str,
     seen = loaded_fp.withColumn("_seen", F.lit(True))
     files = new.join(seen, landing.FINGERPRINT, "left").withColumn(
         "_skip", F.col("resend_of").isNotNull() | F.col("_seen").isNotNull())
-    files = files.cache()
+    # Materialized so that the choice of files cannot change when the history,
+    # which this load appends to, is read again during recomputation.
+    require_checkpoint_dir(spark)
+    files = files.checkpoint(eager=True)
     to_read = files.filter(~F.col("_skip")).select("file_name")
     parsed = landing.parse_text_lines(text.join(to_read, "file_name", "left_semi"), block_size).cache()
     (landing.accepted_reviews(parsed).withColumn("load_id", F.lit(load_id))
@@ -119,7 +123,6 @@ def load_landed_reviews(spark: SparkSession, lines: DataFrame, target: str,
         F.lit(recorded_at).cast("timestamp_ntz").alias("recorded_at"), F.lit(load_id).alias("load_id"))
     audit.write.mode("append").partitionBy("load_id").parquet(f"{target}/history")
     parsed.unpersist()
-    files.unpersist()
     return load_id
 
 
