@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,33 +80,65 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``{path}/{name}.parquet`` with its declared schema."""
+    """Read one stored Parquet table ``{path}/{name}.parquet`` with its declared schema.
+
+    Giving the reader the schema spares it from opening file footers to infer one,
+    which on a table of many thousand files is a job of its own.
+    """
     schema = TABLE_SCHEMAS.get(name, LANDING_LINES if name == "landing_lines" else None)
-    df = spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
-    return conform(df, schema) if schema is not None else df
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
-class Tables:
-    """The eight source tables as lazy DataFrames."""
+class _Table:
+    """Attribute that resolves a table the first time it is read."""
+
+    def __set_name__(self, owner, name: str) -> None:
+        self.name = name
 
-    orders: DataFrame
-    customers: DataFrame
-    order_items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    category_translation: DataFrame
+    def __get__(self, obj, owner=None):
+        if obj is None:
+            return self
+        return obj._resolve(self.name)
+
+
+class Tables:
+    """The eight source tables as lazy DataFrames.
+
+    Each table is given as a DataFrame or as a function returning one. A function
+    runs the first time its table is used, so an analysis lists files and reads
+    Parquet footers only for the tables it touches.
+    """
+
+    FIELDS = ("orders", "customers", "order_items", "payments", "reviews", "products", "sellers",
+              "category_translation")
+    STORED_NAMES = ("shop_orders", "customers", "order_items", "payments", "reviews", "products",
+                    "sellers", "category_translation")
+
+    orders = _Table()
+    customers = _Table()
+    order_items = _Table()
+    payments = _Table()
+    reviews = _Table()
+    products = _Table()
+    sellers = _Table()
+    category_translation = _Table()
+
+    def __init__(self, orders, customers, order_items, payments, reviews, products, sellers,
+                 category_translation) -> None:
+        self._sources = dict(zip(self.FIELDS, (orders, customers, order_items, payments, reviews,
+                                               products, sellers, category_translation)))
+        self._frames: dict[str, DataFrame] = {}
+
+    def _resolve(self, field: str) -> DataFrame:
+        if field not in self._frames:
+            source = self._sources[field]
+            self._frames[field] = source if isinstance(source, DataFrame) else source()
+        return self._frames[field]
 
     def by_name(self) -> dict[str, DataFrame]:
         """Tables keyed by their stored names."""
-        return {
-            "shop_orders": self.orders, "customers": self.customers,
-            "order_items": self.order_items, "payments": self.payments,
-            "reviews": self.reviews, "products": self.products,
-            "sellers": self.sellers, "category_translation": self.category_translation,
-        }
+        return {stored: self._resolve(field) for stored, field in zip(self.STORED_NAMES, self.FIELDS)}
 
 
 def tables_from(frames: dict[str, DataFrame]) -> Tables:
@@ -119,5 +149,8 @@ def tables_from(frames: dict[str, DataFrame]) -> Tables:
 
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
-    """Read the eight tables stored as Parquet under ``path``."""
-    return tables_from({name: read_table(spark, path, name) for name in TABLE_SCHEMAS})
+    """The eight tables stored as Parquet under ``path``, each read on first use."""
+    def reader(name: str):
+        return lambda: read_table(spark, path, name)
+
+    return Tables(*[reader(name) for name in TABLE_SCHEMAS])
