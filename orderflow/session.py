@@ -20,13 +20,32 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(largest_shuffle_bytes: int, partition_bytes: int = 256 << 20,
+                scan_split_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a workload whose largest shuffle moves about ``largest_shuffle_bytes``.
+
+    Shuffles start with enough partitions for ``partition_bytes`` each (at
+    least 200); adaptive execution then merges the small ones of lighter
+    stages up to the same advisory size, so no stage runs thousands of empty
+    tasks and none holds more than it can sort in memory. Scans split files
+    into ``scan_split_bytes`` pieces.
+    """
+    partitions = max(200, -(-largest_shuffle_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(scan_split_bytes),
+    }
+
+
 def build_session(app_name: str = "orderflow", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the orderflow defaults applied.
 
-    On a cluster leave ``master`` unset so spark-submit decides it; size
-    ``spark.sql.shuffle.partitions`` to the data (about 128-256 MB per
-    partition after the largest shuffle) through ``conf``.
+    On a cluster leave ``master`` unset so spark-submit decides it, and pass
+    ``sizing_conf(bytes of the largest shuffle)`` in ``conf`` so shuffle
+    partitions fit in executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
