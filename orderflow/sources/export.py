@@ -5,8 +5,8 @@ listed decimal columns with a fixed number of decimals (``100.00``,
 ``-0.10``), dates as ``yyyy-MM-dd``, NULL as an empty field; text quoted only
 when it holds a comma, quote or line break, with quotes doubled.
 
-Meant for report-sized results: the lines pass through one task so the file
-keeps the result's order.
+A report-sized result is written as one file; the rows are range-sorted
+across tasks first, and only the sorted lines are gathered for the write.
 """
 
 from __future__ import annotations
@@ -33,32 +33,52 @@ def _field(c: Column, dtype: T.DataType, decimals: int | None) -> Column:
 
 def csv_lines(df: DataFrame, order: list[str] | None = None,
               decimals: dict[str, int] | None = None) -> DataFrame:
-    """(line_number, line): the header then one formatted line per row.
+    """The header then one formatted line per row, as one sorted column ``line``.
 
-    Rows follow ``order`` when given, else the order the sorted result already has.
+    Rows follow ``order`` (column names, ascending) when given, else the order
+    the result already has. The sort is a range sort spread over many tasks;
+    the header carries the lowest sort key, so it lands first.
     """
     decimals = decimals or {}
     header = ",".join(c.upper() for c in df.columns)
     line = F.concat_ws(",", *[_field(F.col(f.name), f.dataType, decimals.get(f.name)) for f in df.schema.fields])
-    spark = df.sparkSession
-    if order:
-        body = df.select(F.row_number().over(Window.orderBy(*order)).alias("line_number"), line.alias("line"))
-    else:
-        body = df.coalesce(1).select((F.monotonically_increasing_id() + 1).alias("line_number"), line.alias("line"))
-    head = spark.createDataFrame([(0, header)], "line_number int, line string")
-    return head.unionByName(body.withColumn("line_number", F.col("line_number").cast("int"))).select(
-        (F.col("line_number") + 1).cast("long").alias("line_number"), "line")
+    keys = [f"_key{i}" for i in range(len(order))] if order else ["_key0"]
+    # Without an explicit order, the id keeps partition order and row order within each partition.
+    key_cols = ([F.col(c).alias(k) for c, k in zip(order, keys)] if order
+                else [F.monotonically_increasing_id().alias("_key0")])
+    body = df.select(F.lit(1).alias("_section"), *key_cols, line.alias("line"))
+    head = df.sparkSession.createDataFrame([(0, header)], "_section int, line string")
+    return head.unionByName(body, allowMissingColumns=True).orderBy("_section", *keys).select("line")
 
 
 def export_csv(df: DataFrame, path: str, order: list[str] | None = None,
-               decimals: dict[str, int] | None = None) -> str:
-    """Write ``df`` as one CSV file under the folder ``path``; return the folder."""
-    (csv_lines(df, order, decimals).repartition(1).sortWithinPartitions("line_number")
-     .select("line").write.mode("overwrite").text(path))
+               decimals: dict[str, int] | None = None, single_file_rows: int = 1_000_000) -> str:
+    """Write ``df`` as CSV under the folder ``path``; return the folder.
+
+    A result of at most ``single_file_rows`` rows (counted first) is written as
+    one file. A larger one is written as ordered part files, one per sorted
+    range, with the header only in the first, so no task holds the whole result.
+    """
+    lines = csv_lines(df, order, decimals)
+    if df.count() <= single_file_rows:
+        lines = lines.coalesce(1)
+    lines.write.mode("overwrite").text(path)
     return path
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(line_number, line) of the exported file, in file order."""
-    text = spark.read.text(path)
-    return text.select((F.monotonically_increasing_id() + 1).alias("line_number"), F.col("value").alias("line"))
+    """(line_number, line) of the exported files, in file-name order and then file order.
+
+    Lines are numbered within each file split; the splits' line counts give
+    each split's offset, so numbering never gathers the files in one task.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
+    within = Window.partitionBy("_file", "_block").orderBy("_pos")
+    numbered = text.withColumn("_i", F.row_number().over(within))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (text.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return numbered.join(offsets, ["_file", "_block"]).select(
+        (F.col("_offset") + F.col("_i")).cast("long").alias("line_number"), "line")
