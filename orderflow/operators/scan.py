@@ -33,3 +33,39 @@ def prefix_sum(df: DataFrame, groups: Sequence[str], order: str, value: str, out
     return (with_block.join(offsets, [*groups, block], "inner")
             .withColumn(out, (F.col("__offset") + F.coalesce(F.sum(value).over(within), F.lit(0))).cast("long"))
             .drop(block, "__offset"))
+
+
+def toggle_segments(df: DataFrame, groups: Sequence[str], order: str, toggle: str, out: str,
+                    block_size: int = 100_000) -> DataFrame:
+    """Add ``out``: the number, from 1 within its group, of the segment each row belongs to.
+
+    A row opens a new segment when the rows before it in its group hold an even
+    number of toggles (``toggle`` is 0 or 1 per row), as a line opens a new CSV
+    record when no quoted field is left open before it.
+
+    One sort of the rows by block gives, per row, the toggle parity before it
+    within its block and the segments opened so far under either parity the
+    block may start with. Small per-block summaries then settle each block's
+    starting parity and segment offset in order, and are joined back.
+    """
+    block = "__block"
+    rows = df.withColumn(block, F.floor(F.col(order) / F.lit(block_size)).cast("long"))
+    w = Window.partitionBy(*groups, block).orderBy(order)
+    local = F.coalesce(F.sum(toggle).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    rows = rows.withColumn("__local", local.cast("int"))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (rows.withColumn("__opened_even", F.sum((F.col("__local") == 0).cast("long")).over(upto))
+            .withColumn("__pos", F.row_number().over(w).cast("long")))
+    blocks = rows.groupBy(*groups, block).agg(
+        (F.sum(toggle) % 2).cast("int").alias("__parity"),
+        F.count_if(F.col("__local") == 0).alias("__n_even"),
+        F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__in", (F.coalesce(F.sum("__parity").over(before), F.lit(0)) % 2).cast("int"))
+    opened = F.when(F.col("__in") == 0, F.col("__n_even")).otherwise(F.col("__n") - F.col("__n_even"))
+    offsets = blocks.withColumn("__offset", F.coalesce(F.sum(opened).over(before), F.lit(0))).select(
+        *groups, block, "__in", "__offset")
+    count = F.when(F.col("__in") == 0, F.col("__opened_even")).otherwise(F.col("__pos") - F.col("__opened_even"))
+    return (rows.join(offsets, [*groups, block], "inner")
+            .withColumn(out, (F.col("__offset") + count).cast("long"))
+            .drop(block, "__local", "__opened_even", "__pos", "__in", "__offset"))

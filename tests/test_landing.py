@@ -72,6 +72,32 @@ def test_prefix_sum_blocks_agree(spark):
     assert a == b and a[499] == sum(i % 3 for i in range(1, 500))
 
 
+@pytest.mark.parametrize("block_size", [1, 3, 7, 1000])
+def test_toggle_segments_match_a_sequential_count(spark, block_size):
+    import random
+
+    from orderflow.operators.scan import toggle_segments
+
+    rnd = random.Random(7)
+    rows = []
+    for g in ("a", "b", "c"):
+        # Gaps in the order key and runs of toggles, as in files with multi-line records.
+        n = 0
+        for _ in range(rnd.randint(1, 60)):
+            n += rnd.choice([1, 1, 2, 5])
+            rows.append((g, n, rnd.choice([0, 0, 0, 1])))
+    expected, state = {}, {}
+    for g, n, t in sorted(rows):
+        parity, segments = state.get(g, (0, 0))
+        if parity == 0:
+            segments += 1
+        expected[(g, n)] = segments
+        state[g] = ((parity + t) % 2, segments)
+    df = spark.createDataFrame(rows, "g string, n long, t long").repartition(5)
+    got = {(r.g, r.n): r.seg for r in toggle_segments(df, ["g"], "n", "t", "seg", block_size=block_size).collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_scan_matches_reference_sql(spark, scale):
     from tests.conftest import duck_over
