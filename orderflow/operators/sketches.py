@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Ship the per-task summary function to Python workers by value, so executors
@@ -27,19 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _summarize(key: str, k: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        rows = 0
         for pdf in batches:
-            rows += len(pdf)
             counters = counters.add(pdf[key].value_counts(dropna=False), fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values.astype("int64"),
-                            "rows": 0})
+        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values.astype("int64")})
         out["key"] = out["key"].where(out["key"].notna(), None)
-        # One marker row per task carries the task's row count.
-        marker = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out.assign(marker=False), marker.assign(marker=True)], ignore_index=True)
+        yield out
 
     return fold
 
@@ -53,11 +48,12 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float) -> DataFr
     """
     k = math.ceil(1 / error)
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        _summarize(key, k), "key string, count long, rows long, marker boolean")
-    merged = summaries.groupBy("key", "marker").agg(F.sum("count").alias("est_count"), F.sum("rows").alias("_rows"))
-    # The merged summary holds at most k keys per task, so one task can total it.
-    total = F.sum("_rows").over(Window.partitionBy())
-    return (merged.withColumn("total_rows", total).filter(~F.col("marker"))
+        _summarize(key, k), "key string, count long")
+    merged = summaries.groupBy("key").agg(F.sum("count").alias("est_count"))
+    # The row count is counted in the JVM from the same input and used as a
+    # one-value subquery, so it is computed once and nothing is gathered.
+    total = df.agg(F.count(F.lit(1)).alias("total_rows")).scalar()
+    return (merged.withColumn("total_rows", total)
             .filter(F.col("est_count") >= (share - error) * F.col("total_rows"))
             .select("key", F.col("est_count").cast("double").alias("est_count"),
                     (F.col("est_count") / F.col("total_rows")).alias("est_share"), "total_rows"))
