@@ -77,6 +77,7 @@ primary_review_per_order = _run(primary.primary_review_per_order)
 order_fact = _run(orders.order_fact)
 payment_reconciliation = _run(orders.payment_reconciliation)
 repeat_customers = _run(orders.repeat_customers)
+installment_mix_by_value_band = _run(orders.installment_mix_by_value_band)
 
 # Sellers and catalogue
 top_sellers = _run(sellers.top_sellers)

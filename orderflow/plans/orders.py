@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions import cents, cents_to_amount
-from orderflow.functions.sqltext import cents_sql, days_sql
+from orderflow.functions import cents, cents_to_amount, pct, round_ratio
+from orderflow.functions.sqltext import cents_sql, days_sql, pct_sql, round_ratio_sql
 from orderflow.model import Tables
 from orderflow.operators import outcomes as o
 from orderflow.operators.picks import one_row_per_order
@@ -135,3 +135,73 @@ FROM (SELECT DISTINCT * FROM shop_orders) o JOIN customers c ON o.customer_id =
 GROUP BY customer_unique_id HAVING count(DISTINCT order_id) >= 2
 ORDER BY orders DESC, customer_unique_id
 """
+
+
+# Order value bands on the order's total paid, in cents: (upper bound exclusive, label).
+VALUE_BANDS = [
+    (5_000, "1. under 50"),
+    (10_000, "2. 50 to 99.99"),
+    (20_000, "3. 100 to 199.99"),
+    (50_000, "4. 200 to 499.99"),
+    (100_000, "5. 500 to 999.99"),
+    (None, "6. 1000 and over"),
+]
+UNKNOWN_BAND = "7. unknown value"
+
+
+def value_band(total_cents: Column) -> Column:
+    """The band label of an order total in cents; orders with no known payment value are unknown."""
+    band = F.when(total_cents.isNull(), F.lit(UNKNOWN_BAND))
+    for bound, label in VALUE_BANDS:
+        band = band.when(F.lit(True) if bound is None else total_cents < bound, F.lit(label))
+    return band
+
+
+def installment_mix_by_value_band(t: Tables) -> DataFrame:
+    """How customers split payments into installments, per order value band and payment type.
+
+    Per band of the order's total paid and per payment type: orders, payment
+    rows, value paid, mean installments, the share of payments in more than one
+    installment, and the most installments seen. Repeated payment rows count once.
+
+    Payments are first summed per (order, payment type), which a hot order
+    collapses to a handful of rows; the order total is then a window over those
+    few rows per order, so no order's payments are gathered in one task.
+    """
+    pay = t.payments.dropDuplicates(["order_id", "payment_sequential"])
+    per_type = pay.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("_payments"),
+        F.sum(cents("payment_value")).alias("_cents"),
+        F.sum(F.col("payment_installments").cast("long")).alias("_inst"),
+        F.count_if(F.col("payment_installments") > 1).alias("_split"),
+        F.max("payment_installments").alias("_max"))
+    order_total = F.sum("_cents").over(Window.partitionBy("order_id"))
+    banded = per_type.withColumn("value_band", value_band(order_total))
+    return (banded.groupBy("value_band", "payment_type")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("_payments").alias("payments"),
+                 F.coalesce(F.sum("_cents"), F.lit(0)).alias("_paid"), F.sum("_inst").alias("_inst"),
+                 F.sum("_split").alias("_split"), F.max("_max").alias("max_installments"))
+            .select("value_band", "payment_type", "orders", "payments",
+                    cents_to_amount("_paid").alias("paid_value"),
+                    round_ratio("_inst", "payments", 2).alias("avg_installments"),
+                    pct("_split", "payments").alias("installment_pct"),
+                    F.col("max_installments").cast("long").alias("max_installments"))
+            .orderBy("value_band", "payment_type"))
+
+
+def _band_sql(total: str) -> str:
+    cases = " ".join(f"WHEN {total} < {bound} THEN '{label}'" for bound, label in VALUE_BANDS if bound is not None)
+    return f"CASE WHEN {total} IS NULL THEN '{UNKNOWN_BAND}' {cases} ELSE '{VALUE_BANDS[-1][1]}' END"
+
+
+INSTALLMENT_MIX_BY_VALUE_BAND_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM payments),
+o AS (SELECT order_id, sum({cents_sql('payment_value')}) AS total_c FROM p GROUP BY order_id),
+j AS (SELECT p.*, {_band_sql('o.total_c')} AS value_band FROM p JOIN o ON p.order_id = o.order_id)
+SELECT value_band, payment_type, count(DISTINCT order_id) AS orders, count(*) AS payments,
+  CAST(coalesce(sum({cents_sql('payment_value')}), 0) AS DOUBLE) / 100 AS paid_value,
+  {round_ratio_sql('CAST(sum(payment_installments) AS BIGINT)', 'count(*)', 2)} AS avg_installments,
+  {pct_sql('count(*) FILTER (WHERE payment_installments > 1)', 'count(*)')} AS installment_pct,
+  CAST(max(payment_installments) AS BIGINT) AS max_installments
+FROM j GROUP BY value_band, payment_type ORDER BY value_band, payment_type
+"""

@@ -168,3 +168,25 @@ def _path(scale):
     from tests.conftest import data_dir
 
     return data_dir(scale)
+
+
+def test_installment_mix_bands_copies_nulls_and_a_hot_order(spark):
+    from orderflow.plans.orders import installment_mix_by_value_band
+
+    pays = [("o1", 1, "credit_card", 10, 600.0), ("o1", 1, "credit_card", 10, 600.0),  # a repeated row
+            ("o1", 2, "voucher", 1, 20.0),
+            ("o2", 1, "boleto", 1, None),
+            ("o3", 1, "credit_card", 0, 49.99), ("o3", 2, "credit_card", 2, 0.01)]
+    pays += [("o4", n, "voucher", 1, 1.0) for n in range(1, 301)]
+    t = make(spark, payments=pays)
+    got = {(r.value_band, r.payment_type): (r.orders, r.payments, r.paid_value, r.avg_installments,
+                                            r.installment_pct, r.max_installments)
+           for r in installment_mix_by_value_band(t).collect()}
+    assert got == {
+        ("5. 500 to 999.99", "credit_card"): (1, 1, 600.0, 10.0, 100.0, 10),
+        ("5. 500 to 999.99", "voucher"): (1, 1, 20.0, 1.0, 0.0, 1),
+        ("7. unknown value", "boleto"): (1, 1, 0.0, 1.0, 0.0, 1),
+        # 49.99 + 0.01 is exactly 50.00, the lower edge of the second band.
+        ("2. 50 to 99.99", "credit_card"): (1, 2, 50.0, 1.0, 50.0, 2),
+        ("4. 200 to 499.99", "voucher"): (1, 300, 300.0, 1.0, 0.0, 1),
+    }
