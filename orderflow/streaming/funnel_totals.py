@@ -6,6 +6,10 @@ arrived and whether a positive review was seen, so the positive-review stage
 is counted exactly once per order, whichever side arrives first and however
 late. Each micro-batch emits count deltas, written per batch id; the totals
 are the sum of all deltas.
+
+The state is two flags per order and has no timeout, since a review may come
+at any time; ``build_session`` keeps it in the RocksDB state store, so it is
+bounded by disk rather than executor memory.
 """
 
 from __future__ import annotations
