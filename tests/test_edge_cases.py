@@ -158,7 +158,8 @@ def test_analyses_plan_without_python(medium):
     from orderflow import jobs
 
     for name in ["fulfillment_funnel", "funnel_by_category", "order_fact", "city_delivery_performance",
-                 "cancellation_causes", "column_null_profile"]:
+                 "cancellation_causes", "column_null_profile", "installment_mix_by_value_band", "top_sellers",
+                 "seller_performance", "repeat_customers", "daily_volume", "delivery_time_by_state"]:
         analysis = getattr(jobs, name)
         plan = analysis(medium.orders.sparkSession, _path("sf0.01"))._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan, name
