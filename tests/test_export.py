@@ -46,12 +46,16 @@ def test_large_result_is_written_as_ordered_parts(spark):
     spark.conf.set(key, "false")
     try:
         folder = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["k"], single_file_rows=100)
+        single = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["k"])
     finally:
         spark.conf.set(key, before)
     assert len(_parts(folder)) > 1
     lines = _lines(spark, folder)
     assert lines[0] == "K,V"
     assert lines[1:] == [f"{k},x" for k in range(n)]
+    # Below the bound, the sorted ranges are joined into one file in range order.
+    assert len(_parts(single)) == 1
+    assert _lines(spark, single) == lines
 
 
 def test_without_order_the_result_order_is_kept(spark):
