@@ -191,3 +191,15 @@ def test_installment_mix_bands_copies_nulls_and_a_hot_order(spark):
         ("2. 50 to 99.99", "credit_card"): (1, 2, 50.0, 1.0, 50.0, 2),
         ("4. 200 to 499.99", "voucher"): (1, 300, 300.0, 1.0, 0.0, 1),
     }
+
+
+def test_funnel_and_revenue_scan_orders_once(medium):
+    import re
+
+    from orderflow import jobs
+
+    for name in ["fulfillment_funnel", "revenue_impact"]:
+        df = getattr(jobs, name)(medium.orders.sparkSession, _path("sf0.01"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans = re.findall(r"FileScan parquet[^\n]*shop_orders\.parquet", plan)
+        assert len(scans) == 1, (name, len(scans))
