@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,47 +61,25 @@ def build_session(app_name: str = "orderflow", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which driver and executors share.
 
-    A cluster names a folder that every executor can reach; that setting wins.
-    Only when it is unset (local runs, tests) is ``fallback`` installed as the
-    session's checkpoint folder.
+    It is also installed as the session's checkpoint folder. Without the setting
+    a cluster session raises; a session that runs in one process (``local[n]``)
+    gets a new temporary folder, as its driver and executors share the disk.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+        folder = context.getCheckpointDir() or tempfile.mkdtemp(prefix="orderflow-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def workspace(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's outputs under the shared checkpoint folder.
-
-    Falls back to a new local temporary folder only when the session names no
-    checkpoint folder (local runs and tests).
-    """
-    import tempfile
-    import uuid
-
-    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="orderflow-"))
-    return f"{base.rstrip('/')}/orderflow/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder the session names; raises when there is none.
-
-    Jobs that cut lineage with ``DataFrame.checkpoint`` need it on shared storage.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not current:
-        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current
+    """The path of a new folder for one run's tables, under the shared folder."""
+    return f"{shared_folder(spark)}/orderflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.session import require_checkpoint_dir
+from orderflow.session import shared_folder
 from orderflow.sources.landing import INTEGER_PATTERN, NULL_TOKENS, parse_timestamp
 
 CORRUPT = "_corrupt_record"
@@ -94,7 +94,7 @@ def load_table(spark: SparkSession, source: str, name: str, schema: T.StructType
     raw = read_csv(spark, source, schema, multiline=name in MULTILINE_TABLES)
     done = _audit(spark, target).filter(F.col("table_name") == name).select("source_file")
     raw = raw.join(done, "source_file", "left_anti")
-    require_checkpoint_dir(spark)
+    shared_folder(spark)
     parsed = coerce(raw, schema).checkpoint(eager=True)
     good = parsed.filter(F.col("reason").isNull()).select(*schema.fieldNames())
     good.write.mode("append").parquet(f"{target}/tables/{name}")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.model import REVIEWS
-from orderflow.session import require_checkpoint_dir
+from orderflow.session import shared_folder
 from orderflow.sources import landing
 
 HISTORY = T.StructType([
@@ -95,7 +95,7 @@ def load_landed_reviews(spark: SparkSession, lines: DataFrame, target: str,
         "_skip", F.col("resend_of").isNotNull() | F.col("_seen").isNotNull())
     # Materialized so that the choice of files cannot change when the history,
     # which this load appends to, is read again during recomputation.
-    require_checkpoint_dir(spark)
+    shared_folder(spark)
     files = files.checkpoint(eager=True)
     to_read = files.filter(~F.col("_skip")).select("file_name")
     parsed = landing.parse_text_lines(text.join(to_read, "file_name", "left_semi"), block_size).cache()

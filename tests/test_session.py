@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from orderflow.session import sizing_conf
+import pytest
+
+from orderflow.session import shared_folder, sizing_conf, workspace
 
 
 def test_small_workload_keeps_the_floor():
@@ -23,3 +25,21 @@ def test_partitions_cover_the_largest_shuffle():
 def test_partial_partition_rounds_up():
     conf = sizing_conf(200 * 1000 + 1, partition_bytes=1000)
     assert conf["spark.sql.shuffle.partitions"] == "201"
+
+
+def test_workspaces_lie_under_the_shared_folder_and_are_new(spark):
+    first, second = workspace(spark, "job"), workspace(spark, "job")
+    assert first != second
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    class Cluster:
+        class conf:
+            get = staticmethod(lambda key, default: default)
+
+        class sparkContext:
+            master = "spark://host:7077"
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(Cluster)
