@@ -33,6 +33,7 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 TERM = r"\p{L}[\p{L}\p{N}'_-]{2,}+"
 SPANS = "array<struct<start:int,end:int,value:string,context:string>>"
+NO_SPANS = lambda: F.array().cast(SPANS)
 
 
 @dataclass(frozen=True)
@@ -81,27 +82,28 @@ def matches(text: Column, pattern: Column, reach: int = 0) -> Column:
             span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"),
                             (context if reach else F.lit("")).alias("context"))
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+        begin = F.struct(F.lit(0).alias("at"), NO_SPANS().alias("spans"))
         return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), begin, place)["spans"]
 
     return bound(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(
         F.size(found) > 0, bound(F.split(text, pattern, -1), lambda pieces: locate(found, pieces))
-    ).otherwise(F.array().cast(SPANS)))
+    ).otherwise(NO_SPANS()))
 
 
 def personal_data(text: Column, reach: int = 0) -> Column:
     """Struct with the checked matches of each kind in a text; no matches for NULL."""
     text = F.coalesce(text, F.lit(""))
-    none = F.array().cast(SPANS)
-    return F.struct(*(
-        F.filter(F.when(F.contains(text, F.lit(HINTS[kind])), matches(text, F.lit(pattern), reach)).otherwise(none),
-                 lambda s, kind=kind: _valid(kind, s["value"])).alias(kind) if False else
-        _checked(kind, F.when(F.contains(text, F.lit(HINTS[kind])), matches(text, F.lit(pattern), reach)).otherwise(none))
-        for kind, pattern in PATTERNS.items()))
 
+    def checked(kind: str) -> Column:
+        found = F.when(F.contains(text, F.lit(HINTS[kind])), matches(text, F.lit(PATTERNS[kind]), reach)).otherwise(NO_SPANS())
+        return F.filter(found, lambda s: _valid(kind, s["value"]))
 
-def _checked(kind: str, spans: Column) -> Column:
-    return F.filter(spans, lambda s: _valid(kind, s["value"])).alias(kind)
+    return F.struct(*(checked(kind).alias(kind) for kind in PATTERNS))
+
+
+def _mentions(kind: str) -> Column:
+    """The value and surroundings of each match of one kind."""
+    return F.transform(kind, lambda s: F.struct(F.concat(F.lit(f"{kind}:"), F.lower(s["value"])).alias("entity"), s["context"].alias("context")))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame:
@@ -111,7 +113,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataF
     context, while every document with a word counts against it, so text that is
     merely repeated reveals nothing. Documents without such words have no row.
     """
-    values = F.array(*(F.transform(kind, _named(kind)) for kind in PATTERNS))
+    values = F.array(*map(_mentions, PATTERNS))
     mentions = found.select(F.explode(F.flatten(values)).alias("m")).select("m.*").distinct()
     near = (mentions.select("entity", "context", F.explode(F.array_distinct(
         F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
@@ -136,5 +138,54 @@ def revealing_terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataF
         one_of(F.collect_set(F.when(strong, F.col("term")))).alias("strong")), "revealing-terms")
 
 
-def _named(kind: str):
-    return lambda s: F.struct(F.concat(F.lit(f"{kind}:"), F.lower(s["value"])).alias("entity"), s["context"].alias("context"))
+def sanitised_spans(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
+    """Each row of ``docs`` (all columns) with ``private``: the spans to sanitise per kind.
+
+    Kinds are those of ``PATTERNS``, and ``generalised`` and ``removed`` words. NULL and
+    empty texts have no spans. Rows alike in ``doc_id`` share their revealing words, and
+    rows without one have none. A column named ``private`` is replaced.
+    """
+    docs = docs.drop("private")
+    found = saved(docs.select("doc_id", personal_data(F.col("text"), how.reach).alias("found")).select("doc_id", "found.*")
+                  .filter(F.size(F.flatten(F.array(*PATTERNS))) > 0), "personal-data")
+    terms = revealing_terms(docs, found, how).select(F.col("doc_id").alias("revealed id"), F.struct("weak", "strong").alias("revealed"))
+    words = lambda pattern: F.when(pattern.isNotNull(), matches(F.col("text"), pattern)).otherwise(NO_SPANS())
+    return docs.join(terms, F.col("doc_id") == F.col("revealed id"), "left").withColumn("base", personal_data(F.col("text"))).select(
+        *(docs[c] for c in docs.columns), F.struct(*(F.col(f"base.{kind}") for kind in PATTERNS), words(F.col("revealed.weak")).alias("generalised"),
+                                                   words(F.col("revealed.strong")).alias("removed")).alias("private"))
+
+
+def sanitise(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
+    """The rows and columns of ``docs``, with a placeholder such as ``<email>`` for each private span of ``text``
+    and nothing for removed words. Overlapping spans become one."""
+    columns = docs.columns
+    label = lambda kind: F.lit({"removed": "", "generalised": "<name>"}.get(kind, f"<{kind}>"))
+    spans = F.array_sort(F.concat(*(F.transform(F.col("private")[kind], lambda s, kind=kind: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), label(kind).alias("label"))) for kind in (*PATTERNS, "generalised", "removed"))))
+
+    def rebuilt(spans: Column) -> Column:
+        def cut(done: Column, s: Column) -> Column:
+            kept = F.substring(F.col("text"), done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"]))
+            added = F.when(s["start"] >= done["at"], F.concat(kept, s["label"])).otherwise("")
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["parts"], F.array(added)).alias("parts"))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        return bound(F.aggregate(spans, begin, cut), lambda done: F.concat(
+            F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+
+    text = F.when(F.size("spans") > 0, rebuilt(F.col("spans"))).otherwise(F.col("text"))
+    marked = sanitised_spans(docs, how).withColumn("spans", spans)
+    return marked.withColumn("text", text).select(*columns)
+
+
+def _listed(kinds: tuple[str, ...]) -> Column:
+    """Spans as ``kind:start:end``, by kind and start, joined by commas."""
+    named = (F.transform(F.col("private")[kind], lambda s, kind=kind: F.concat_ws(":", F.lit(kind), s["start"], s["end"])) for kind in kinds)
+    return F.array_join(F.concat(*named), ",")
+
+
+def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every stored document: matches per kind, a digest of their places, and all spans."""
+    found = sanitised_spans(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *(F.size(f"private.{kind}").cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+                        F.sha2(_listed(tuple(PATTERNS)), 256).alias("base_sha256"),
+                        _listed((*PATTERNS, "generalised", "removed")).alias("spans"))

@@ -23,6 +23,7 @@ from orderflow.llm.text import bound, words
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 SYMBOLS = r"[#*$%&|<>]"
+PLACE_BITS = 28
 # Letters only, but for one closing punctuation mark.
 PLAIN_WORD = r"(?<![^ \t-\r])\p{L}++[.,;:?!]?(?![^ \t-\r])"
 
@@ -30,29 +31,30 @@ PLAIN_WORD = r"(?<![^ \t-\r])\p{L}++[.,;:?!]?(?![^ \t-\r])"
 def _repeated_words(ws: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text.
 
-    Windows are compared by 64-bit hash. The sorted start positions of repeated
-    windows are p1 < p2 < ...; each adds the words up to the next start, three at most.
+    A window is one number: its hash above, its place in the low ``PLACE_BITS``. Sorted,
+    equal windows become neighbours, and neighbours with one hash are compared word by
+    word. The starts of repeated windows are p1 < p2 < ...; each adds the words up to
+    the next start, three at most.
     """
-    windows = F.when(F.size(ws) >= 3, F.transform(
-        F.sequence(F.lit(0), F.size(ws) - 3), lambda i: F.xxhash64(F.get(ws, i), F.get(ws, i + 1), F.get(ws, i + 2)))
-    ).otherwise(F.array().cast("array<bigint>"))
+    window = lambda i: F.xxhash64(F.get(ws, i), F.get(ws, i + 1), F.get(ws, i + 2))
+    places = F.when(F.size(ws) >= 3, F.sequence(F.lit(0), F.size(ws) - 3)).otherwise(F.array().cast("array<int>"))
+    windows = F.transform(places, lambda i: window(i).bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(i.cast("long")))
+    place = lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+
+    def equal(x: Column, y: Column) -> Column:
+        same = lambda k: F.get(ws, place(x) + k) == F.get(ws, place(y) + k)
+        return (F.shiftright(x, PLACE_BITS) == F.shiftright(y, PLACE_BITS)) & same(0) & same(1) & same(2)
 
     def starts(ordered: Column) -> Column:
-        def repeated(x: Column, j: Column) -> Column:
-            same = lambda k: F.coalesce(F.get(ordered, k)["hash"] == x["hash"], F.lit(False))
-            return same(j + 1) | F.when(j > 0, same(j - 1)).otherwise(False)
-        return F.sort_array(F.transform(F.filter(ordered, repeated), lambda x: x["at"]))
+        beside = lambda x, j: F.coalesce(equal(x, F.get(ordered, j + 1)), F.lit(False)) | (
+            (j > 0) & equal(x, F.get(ordered, F.greatest(j - 1, F.lit(0)))))
+        return F.sort_array(F.transform(F.filter(ordered, beside), place))
 
     def covered(at: Column) -> Column:
         gaps = F.transform(at, lambda p, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - p, F.lit(3))))
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    def count(hashes: Column) -> Column:
-        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(
-            bound(bound(ordered, starts), covered))
-
-    return bound(windows, count)
+    return bound(bound(F.sort_array(windows), starts), covered)
 
 
 def measures(text: Column) -> Column:

@@ -14,7 +14,7 @@ from orderflow.session import workspace
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared workspace and read it back."""
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
