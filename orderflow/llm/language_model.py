@@ -196,7 +196,8 @@ def mixture_weights(counts: Counts) -> np.ndarray:
         return found.value_counts().rename("n").reset_index()
 
     schema = "level bigint, pair bigint, word bigint, n bigint"
-    histogram = counts.apply(cells, schema).groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+    histogram = counts.apply(cells, schema).groupBy("level", "pair", "word").agg(F.sum("n").alias("n"))
+    histogram = saved(histogram, "token-histogram").toPandas()  # at most one row per level and pair of ratios
     weights = np.tile([0.0, 0.9, 0.1], (65, 1))
     for level, group in histogram.groupby("level"):
         weights[level:] = _mixture(group)  # levels that training lacks take those of the next lower one
