@@ -193,9 +193,12 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000, accept: f
     NULL texts and languages are ignored.
     """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = labelled.groupBy("lang").count().collect()  # one row per language
+    if not sizes:
+        return None
+    share = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, texts_per_language / n)))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(counts, "lang").filter(place * F.col("n") < texts_per_language).select("text", "lang")
+    sample = labelled.filter(place < share[F.col("lang")])
     calibrates = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
     counts = _gram_counts(sample.filter(~calibrates))
     if counts.empty:

@@ -159,9 +159,12 @@ def sanitise(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
     """The rows and columns of ``docs``, with a placeholder such as ``<email>`` for each private span of ``text``
     and nothing for removed words. Overlapping spans become one."""
     columns = docs.columns
-    label = lambda kind: F.lit({"removed": "", "generalised": "<name>"}.get(kind, f"<{kind}>"))
-    spans = F.array_sort(F.concat(*(F.transform(F.col("private")[kind], lambda s, kind=kind: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), label(kind).alias("label"))) for kind in (*PATTERNS, "generalised", "removed"))))
+
+    def labelled(kind: str) -> Column:
+        label = F.lit({"removed": "", "generalised": "<name>"}.get(kind, f"<{kind}>")).alias("label")
+        return F.transform(F.col("private")[kind], lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), label))
+
+    spans = F.array_sort(F.concat(*map(labelled, (*PATTERNS, "generalised", "removed"))))
 
     def rebuilt(spans: Column) -> Column:
         def cut(done: Column, s: Column) -> Column:
@@ -179,13 +182,19 @@ def sanitise(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
 
 def _listed(kinds: tuple[str, ...]) -> Column:
     """Spans as ``kind:start:end``, by kind and start, joined by commas."""
-    named = (F.transform(F.col("private")[kind], lambda s, kind=kind: F.concat_ws(":", F.lit(kind), s["start"], s["end"])) for kind in kinds)
-    return F.array_join(F.concat(*named), ",")
+    def named(kind: str) -> Column:
+        return F.transform(F.col("private")[kind], lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
+    return F.array_join(F.concat(*map(named, kinds)), ",")
 
-def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every stored document: matches per kind, a digest of their places, and all spans."""
-    found = sanitised_spans(read(spark, folder, "documents").select("doc_id", "text"))
+
+def span_digest(found: DataFrame) -> DataFrame:
+    """Per row with ``doc_id`` and ``private``: matches per kind, a digest of their places, and all spans."""
     return found.select("doc_id", *(F.size(f"private.{kind}").cast("long").alias(f"n_{kind}") for kind in PATTERNS),
                         F.sha2(_listed(tuple(PATTERNS)), 256).alias("base_sha256"),
                         _listed((*PATTERNS, "generalised", "removed")).alias("spans"))
+
+
+def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every stored document."""
+    return span_digest(sanitised_spans(read(spark, folder, "documents").select("doc_id", "text")))
