@@ -155,7 +155,7 @@ def export_funnel_csv(spark: SparkSession, path: str) -> DataFrame:
     from orderflow.sources.export import export_csv, read_lines
 
     folder = export_csv(funnel.fulfillment_funnel(load_tables(spark, path)),
-                        workspace(spark, "funnel-csv"), order=["step_num"])
+                        workspace(spark, "funnel-csv"), order=["step_num"], one_file=True)
     return read_lines(spark, folder)
 
 

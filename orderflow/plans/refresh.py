@@ -67,7 +67,7 @@ def analytics_refresh(spark: SparkSession, t: Tables, root: str, namespace: str
         publish(spark, result, namespace, name, f"{root}/tables/{name}/run={run}")
         stored = spark.table(f"{namespace}.{name}")
         decimals = {f.name: (1 if f.name in ONE_DECIMAL else 2) for f in stored.schema.fields}
-        export_csv(result, f"{root}/csv/{name}/run={run}", decimals=decimals)
+        export_csv(result, f"{root}/csv/{name}/run={run}", decimals=decimals, one_file=True)
         result.unpersist()
         counts.append(stored.agg(F.count(F.lit(1)).alias("result_rows")).select(
             F.lit(name).alias("analysis"), "result_rows"))

@@ -179,18 +179,19 @@ def freight_share_by_category(t: Tables) -> DataFrame:
     """Per English product category: item rows, goods and freight value, and freight's share of the total.
 
     Every item row with a known, translated product counts; amounts are summed
-    in whole cents over items with both a price and a freight value.
+    in whole cents over items with both a price and a freight value, and the mean
+    freight is over these items too.
     """
     items = items_with_category(t).filter(F.col("category").isNotNull())
     both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
     price_c = F.sum(F.when(both, cents("price")))
     freight_c = F.sum(F.when(both, cents("freight_value")))
     return (items.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("item_rows"), price_c.alias("_p"), freight_c.alias("_f"))
+            .agg(F.count(F.lit(1)).alias("item_rows"), F.count_if(both).alias("_n"), price_c.alias("_p"), freight_c.alias("_f"))
             .select("category", "item_rows", cents_to_amount("_p").alias("goods_value"),
                     cents_to_amount("_f").alias("freight_value"),
                     pct("_f", F.col("_p") + F.col("_f")).alias("freight_share_pct"),
-                    (round_ratio("_f", "item_rows", 0) / F.lit(100.0)).alias("avg_freight_per_item"))
+                    (round_ratio("_f", "_n", 0) / F.lit(100.0)).alias("avg_freight_per_item"))
             .orderBy(F.col("freight_share_pct").desc_nulls_last(), "category"))
 
 
@@ -201,9 +202,9 @@ WITH j AS (
     CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL THEN {cents_sql('freight_value')} END AS f
   FROM order_items i JOIN products pr ON i.product_id = pr.product_id
   JOIN category_translation tr ON pr.product_category_name = tr.product_category_name),
-g AS (SELECT category, count(*) AS item_rows, CAST(sum(p) AS BIGINT) AS p, CAST(sum(f) AS BIGINT) AS f FROM j GROUP BY category)
+g AS (SELECT category, count(*) AS item_rows, count(f) AS n, CAST(sum(p) AS BIGINT) AS p, CAST(sum(f) AS BIGINT) AS f FROM j GROUP BY category)
 SELECT category, item_rows, CAST(p AS DOUBLE) / 100 AS goods_value, CAST(f AS DOUBLE) / 100 AS freight_value,
   {pct_sql('f', 'p + f')} AS freight_share_pct,
-  {round_ratio_sql('f', 'item_rows', 0)} / 100 AS avg_freight_per_item
+  {round_ratio_sql('f', 'n', 0)} / 100 AS avg_freight_per_item
 FROM g ORDER BY freight_share_pct DESC NULLS LAST, category
 """

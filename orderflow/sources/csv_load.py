@@ -25,8 +25,6 @@ from orderflow.sources.landing import INTEGER_PATTERN, NULL_TOKENS, parse_timest
 CORRUPT = "_corrupt_record"
 # Tables with free text that may contain quoted line breaks.
 MULTILINE_TABLES = {"reviews"}
-# Columns declared as two-letter codes.
-MAX_LENGTH = {"customer_state": 2, "seller_state": 2}
 
 CSV_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
@@ -69,8 +67,6 @@ def coerce(raw: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             value = text
         ok = text.isNull() | value.isNotNull()
-        if f.name in MAX_LENGTH:
-            ok = ok & (text.isNull() | (F.length(text) <= MAX_LENGTH[f.name]))
         typed.append(value.cast(f.dataType).alias(f.name))
         checks.append((f.name, ok))
     reason = F.when(F.col(CORRUPT).isNotNull(), "field_count")

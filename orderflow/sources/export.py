@@ -23,9 +23,9 @@ def _field(c: Column, dtype: T.DataType, decimals: int | None) -> Column:
         needs = c.rlike('[,"\r\n]')
         text = F.when(needs, F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))).otherwise(c)
     elif isinstance(dtype, T.DateType):
-        text = F.date_format(c, "yyyy-MM-dd")
+        text = c.cast("string")
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        text = F.left(c.cast("string"), F.lit(19))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
@@ -52,15 +52,15 @@ def csv_lines(df: DataFrame, order: list[str] | None = None,
 
 
 def export_csv(df: DataFrame, path: str, order: list[str] | None = None,
-               decimals: dict[str, int] | None = None, single_file_rows: int = 1_000_000) -> str:
+               decimals: dict[str, int] | None = None, one_file: bool = False) -> str:
     """Write ``df`` as CSV under the folder ``path``; return the folder.
 
-    A result of at most ``single_file_rows`` rows (counted first) is written as
-    one file. A larger one is written as ordered part files, one per sorted
-    range, with the header only in the first, so no task holds the whole result.
+    The rows go to ordered part files, one per sorted range, with the header only in
+    the first, so no task holds the whole result. ``one_file`` writes a single file
+    instead, for reports whose size does not grow with the data.
     """
     lines = csv_lines(df, order, decimals)
-    if df.count() <= single_file_rows:
+    if one_file:
         lines = lines.coalesce(1)
     lines.write.mode("overwrite").text(path)
     return path

@@ -9,14 +9,14 @@ import io
 import re
 
 NULL_TOKENS = {"NULL", "null", "NA", ""}
-TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$")
-INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
+TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?")
+INT = re.compile(r"^\s*[+-]?[0-9]+\s*")
 
 
 def _ts(text):
     if text is None:
         return True, None
-    m = TS.match(text)
+    m = TS.fullmatch(text)
     if not m:
         return False, None
     parts = [int(p) if p else 0 for p in m.groups()]
@@ -60,7 +60,7 @@ def parse(lines: list[tuple[str, int, str]], table: str = "order_reviews"):
                 rejected.append((name, start, "field_count"))
                 continue
             score = fields[2]
-            if score is not None and (not INT.match(score) or abs(int(score)) >= 2 ** 63):
+            if score is not None and (not INT.fullmatch(score) or abs(int(score)) >= 2 ** 63):
                 rejected.append((name, start, "bad_score"))
                 continue
             ok1, created = _ts(fields[5])

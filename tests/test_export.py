@@ -26,7 +26,7 @@ def test_report_is_one_file_in_the_published_format(spark):
     df = spark.createDataFrame(
         [(2, "b, with comma", 12.5, dt.date(2018, 1, 2)), (1, 'say "hi"', -0.1, None), (3, None, None, dt.date(2017, 12, 31))],
         "step_num int, label string, pct double, day date")
-    folder = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["step_num"], decimals={"pct": 2})
+    folder = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["step_num"], decimals={"pct": 2}, one_file=True)
     assert len(_parts(folder)) == 1
     assert _lines(spark, folder) == [
         "STEP_NUM,LABEL,PCT,DAY",
@@ -45,15 +45,15 @@ def test_large_result_is_written_as_ordered_parts(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        folder = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["k"], single_file_rows=100)
-        single = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["k"])
+        folder = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["k"])
+        single = export_csv(df, tempfile.mkdtemp(prefix="export-"), order=["k"], one_file=True)
     finally:
         spark.conf.set(key, before)
     assert len(_parts(folder)) > 1
     lines = _lines(spark, folder)
     assert lines[0] == "K,V"
     assert lines[1:] == [f"{k},x" for k in range(n)]
-    # Below the bound, the sorted ranges are joined into one file in range order.
+    # For a single file, the sorted ranges are joined into one file in range order.
     assert len(_parts(single)) == 1
     assert _lines(spark, single) == lines
 

@@ -63,38 +63,45 @@ def test_edge_cases(spark):
         "PARTIALLY_LOADED", 6, 3, 3, "bad_score")
 
 
-def test_prefix_sum_blocks_agree(spark):
-    from orderflow.operators.scan import prefix_sum
+def test_quote_inside_unquoted_text_opens_no_field(spark):
+    # Made-up reviews; an inch mark must not swallow the records after it.
+    lines = ["id,order,score,title,message,created,answered", 'r1,o1,5,,tv 15" boa,2018-01-02,', "r2,o2,4,,ok,2018-01-02,",
+             'r3,o3,3,"a ""b""","x', '"",y",2018-01-02,\r', 'r4,o4,3,,,"2018-01-02 10:00:00', '",']
+    rows = [("land/order_reviews.csv", i, line) for i, line in enumerate(lines, 1)]
+    frame = spark.createDataFrame(rows, LANDING_LINES)
+    ok, bad = parse(rows)
+    assert [r[0] for r in ok] == ["r1", "r2", "r3"]
+    assert sorted(map(tuple, landing.ingest_landing_reviews(frame).collect())) == sorted(ok)
+    assert sorted((r.file_name, r.first_line, r.reason) for r in landing.landing_rejects(frame).collect()) == sorted(bad)
 
-    df = spark.range(1, 500).select(F.lit("f").alias("g"), F.col("id").alias("n"), (F.col("id") % 3).alias("v"))
-    a = {r.n: r.s for r in prefix_sum(df, ["g"], "n", "v", "s", block_size=7).collect()}
-    b = {r.n: r.s for r in prefix_sum(df, ["g"], "n", "v", "s", block_size=1000).collect()}
-    assert a == b and a[499] == sum(i % 3 for i in range(1, 500))
+
+def test_only_one_trailing_carriage_return_goes(spark):
+    frame = spark.createDataFrame([("order_reviews.csv", 1, "a\r\r"), ("order_reviews.csv", 2, "b\r")], LANDING_LINES)
+    assert sorted(r.text for r in landing.normalized_lines(frame).collect()) == ["a\r", "b"]
 
 
 @pytest.mark.parametrize("block_size", [1, 3, 7, 1000])
-def test_toggle_segments_match_a_sequential_count(spark, block_size):
+def test_segments_match_a_sequential_count(spark, block_size):
     import random
 
-    from orderflow.operators.scan import toggle_segments
+    from orderflow.operators.scan import number_segments
 
     rnd = random.Random(7)
     rows = []
     for g in ("a", "b", "c"):
-        # Gaps in the order key and runs of toggles, as in files with multi-line records.
+        # Gaps in the order key, and rows that keep, flip or set the state.
         n = 0
         for _ in range(rnd.randint(1, 60)):
             n += rnd.choice([1, 1, 2, 5])
-            rows.append((g, n, rnd.choice([0, 0, 0, 1])))
+            rows.append((g, n, *rnd.choice([(0, 1), (0, 1), (1, 0), (0, 0), (1, 1)])))
     expected, state = {}, {}
-    for g, n, t in sorted(rows):
-        parity, segments = state.get(g, (0, 0))
-        if parity == 0:
-            segments += 1
+    for g, n, if_closed, if_open in sorted(rows):
+        is_open, segments = state.get(g, (0, 0))
+        segments += not is_open
         expected[(g, n)] = segments
-        state[g] = ((parity + t) % 2, segments)
-    df = spark.createDataFrame(rows, "g string, n long, t long").repartition(5)
-    got = {(r.g, r.n): r.seg for r in toggle_segments(df, ["g"], "n", "t", "seg", block_size=block_size).collect()}
+        state[g] = (if_open if is_open else if_closed, segments)
+    df = spark.createDataFrame(rows, "g string, n long, a int, b int").repartition(5)
+    got = {(r.g, r.n): r.seg for r in number_segments(df, ["g"], "n", "a", "b", "seg", block_size=block_size).collect()}
     assert got == expected
 
 
