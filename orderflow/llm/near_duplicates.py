@@ -6,10 +6,10 @@
    the texts differ in samples, which tells high similarities apart precisely.
 2. Documents with equal sets form one class, represented by its smallest id.
 3. Classes that share a band key are candidates. In each group of candidates all
-   members are first compared with the smallest and the largest one only. Groups
-   still spread over several components are then compared across components, so
-   no link that could join two components is skipped and large groups of copies
-   never produce all their pairs.
+   members are first compared with the smallest and the largest one only. The
+   documents of groups still spread over several components are then looked up by
+   their rarest shingles, which every similar pair shares, so no link that could
+   join two components is skipped and large groups never produce all their pairs.
 4. A candidate pair close enough by its sketches is confirmed on the full sets.
 """
 
@@ -32,6 +32,7 @@ from orderflow.llm.text import byte_words
 
 SKETCH_BITS = 512
 CHUNK = 4096
+COUNTERS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -120,16 +121,21 @@ def _close(pairs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
             .filter(_differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= how.most_differing_bits()).select("a", "b"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
+def _sets(docs: DataFrame, ids: DataFrame, how: Similarity) -> DataFrame:
+    """``id`` and ``found``, the full shingle set, of the documents whose ``doc_id`` is in ``ids``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "found": [
                 shingles(text, how.shingle_words).view(np.int64) for text in batch["text"]]})
 
+    return (docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .mapInPandas(sets, "id bigint, found array<bigint>"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
+    """The pairs ``a, b`` of document ids whose full shingle sets are similar enough."""
     needed = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-ids")
-    found = saved(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInPandas(sets, "id bigint, found array<bigint>"), "candidate-sets")
+    found = saved(_sets(docs, needed, how), "candidate-sets")
     of = lambda side: found.select(F.col("id").alias(side), F.col("found").alias(f"set_{side}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(of("a"), "a").join(of("b"), "b").withColumn("common", common)
@@ -137,15 +143,64 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, how: Similarity) -> DataFrame:
             .select("a", "b"))
 
 
-def _across_components(members: DataFrame, classes: DataFrame, links: DataFrame, how: Similarity) -> DataFrame:
-    """Close pairs ``a, b`` that share a band but lie in different components of ``links``."""
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each of ``COUNTERS`` hash classes occur in ``sets``: an array of fixed size."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            if len(batch):
+                total += np.bincount(np.concatenate(batch["found"].to_list()) % COUNTERS, minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    rows = sets.select("found").mapInPandas(count, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[rows["counter"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return counts
+
+
+def _rarest(sets: DataFrame, how: Similarity) -> DataFrame:
+    """The rarest shingles of each set, as many as two similar sets need to be sure to have one of them in common.
+
+    ``place`` is the shingle's place from 0 when the set is sorted by rarity, ``size`` the size of the set.
+    """
+    counts = _shingle_counts(sets)
+
+    def head(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for id_, component, found in zip(batch["id"], batch["component"], batch["found"]):
+                length = len(found) - -(-how.percent * len(found) // 100) + 1
+                rare = found[np.lexsort((found, counts[found % COUNTERS]))[:length]]
+                yield pd.DataFrame({"shingle": rare, "place": np.arange(len(rare)), "id": id_, "component": component,
+                                    "size": len(found)})
+
+    return sets.mapInPandas(head, "shingle bigint, place int, id bigint, component bigint, size int")
+
+
+def _across_components(members: DataFrame, docs: DataFrame, links: DataFrame, how: Similarity) -> DataFrame:
+    """Pairs ``a, b`` that may be similar, of documents in band groups that ``links`` leave in several components.
+
+    Sets sorted by rarity can only be similar if their first common shingle stands
+    early enough in both. Many different copies of one text, each changed too much
+    to be linked, differ in their rarest shingles and so meet few others.
+    """
     component = connected_components(links).withColumnsRenamed({"node": "id"})
     placed = members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    spread = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    open_ = saved(placed.join(spread, "band", "left_semi").join(classes.select("id", "sketch"), "id"), "open-groups")
-    one, other = open_.alias("one"), open_.alias("other")
-    return one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.component") < F.col("other.component"))
-                    & (_differing_bits(F.col("one.sketch"), F.col("other.sketch")) <= how.most_differing_bits())).select(
+    # Groups of up to three were compared in full with their first and last member.
+    spread = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                        F.count(F.lit(1)).alias("n")).filter("x != y and n > 3")
+    open_ = saved(placed.join(spread, "band", "left_semi").select("id", "component").distinct(), "open-documents")
+    sets = saved(_sets(docs, open_.select(F.col("id").alias("doc_id")), how).join(open_, "id"), "open-sets")
+    rare = saved(_rarest(sets, how), "rare-shingles")
+    largest = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+               .filter("components > 1").select("shingle", "largest"))
+    rare = saved(rare.join(largest, "shingle"), "shared-shingles")
+    # Of two documents in different components, at least one is outside the largest.
+    one, other = rare.filter("component != largest").alias("one"), rare.alias("other")
+    common = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.component") != F.col("other.component"))
+                    & ((100 + how.percent) * common >= how.percent * (F.col("one.size") + F.col("other.size")))).select(
         F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
@@ -167,8 +222,8 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     stars = saved(_close(ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct(),
                          classes, how), "star-pairs")
     links = saved(_confirmed(stars, docs, how), "star-links")
-    rest = saved(_across_components(members.select("id", "band"), classes, links, how).join(stars, ["a", "b"], "left_anti"),
-                 "open-pairs")
+    rest = _across_components(members.select("id", "band"), docs, links, how).join(stars, ["a", "b"], "left_anti")
+    rest = saved(_close(rest, classes, how), "open-pairs")
     links = links.union(_confirmed(rest, docs, how))
     component = saved(connected_components(links), "duplicate-components")
     # Classes of one document without links need no lookup: the document stands for itself.
