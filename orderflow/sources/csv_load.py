@@ -32,6 +32,12 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": "",
     "enforceSchema": "true",
 }
+# A parsed record as CSV text again.
+RECORD_OPTIONS = {k: CSV_OPTIONS[k] for k in ("sep", "quote", "escape", "nullValue", "emptyValue",
+                                              "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
+# A parsed record as CSV text again.
+RECORD_OPTIONS = {k: CSV_OPTIONS[k] for k in ("sep", "quote", "escape", "nullValue", "emptyValue",
+                                              "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
@@ -52,8 +58,7 @@ def coerce(raw: DataFrame, schema: T.StructType) -> DataFrame:
     """Typed columns of ``schema`` plus ``reason`` (NULL for a good row).
 
     Reasons, first failing rule wins: ``field_count`` (the parser flagged the
-    row), ``bad_<column>`` for a value that is not of the declared type or is
-    too long.
+    row), ``bad_<column>`` for a value that is not of the declared type.
     """
     typed, checks = [], []
     for f in schema.fields:
@@ -72,44 +77,68 @@ def coerce(raw: DataFrame, schema: T.StructType) -> DataFrame:
     reason = F.when(F.col(CORRUPT).isNotNull(), "field_count")
     for name, ok in checks:
         reason = reason.when(~ok, f"bad_{name}")
-    return raw.select(*typed, reason.alias("reason"), "source_file", F.col(CORRUPT).alias("raw_record"))
+    record = F.coalesce(CORRUPT, F.to_csv(F.struct(*schema.fieldNames()), RECORD_OPTIONS))
+    return raw.select(*typed, reason.alias("reason"), "source_file", F.when(reason.isNotNull(), record).alias("raw_record"))
 
 
 def load_table(spark: SparkSession, source: str, name: str, schema: T.StructType, target: str,
                now: dt.datetime | None = None) -> DataFrame:
     """Load the CSV files under ``source`` into ``{target}/tables/{name}``; return per-file counts.
 
-    Good rows are appended to the typed table, bad rows go to
-    ``{target}/rejects/{name}`` with their reason, and one audit row per file
-    to ``{target}/load_audit``. Files already recorded in the audit are not
-    loaded again. The parse is materialized once (a checkpoint
-    under the session's checkpoint folder) so every output sees the same rows
-    and the corrupt-record column is evaluated with all columns present.
+    Good rows go to the typed table, bad rows to ``{target}/rejects/{name}`` with
+    their reason and text, and one audit row per file to ``{target}/load_audit``.
+    Rows carry the id of their load, and count only once the audit names it: what a
+    stopped load left behind is never read (see ``loaded_rows``), and its files are
+    loaded again. Files in the audit are skipped. The parse is materialized once (a
+    checkpoint under the session's checkpoint folder) so every output sees the same
+    rows and the corrupt-record column is evaluated with all columns present.
     """
     load_id = uuid.uuid4().hex
-    raw = read_csv(spark, source, schema, multiline=name in MULTILINE_TABLES)
     done = _audit(spark, target).filter(F.col("table_name") == name).select("source_file")
-    raw = raw.join(done, "source_file", "left_anti")
     shared_folder(spark)
+    # One listing decides which files this load covers, also those without rows.
+    files = (spark.read.format("binaryFile").load(source).select(F.col("_metadata.file_path").alias("source_file"))
+             .join(done, "source_file", "left_anti").checkpoint(eager=True))
+    raw = read_csv(spark, source, schema, multiline=name in MULTILINE_TABLES).join(files, "source_file", "left_semi")
     parsed = coerce(raw, schema).checkpoint(eager=True)
-    good = parsed.filter(F.col("reason").isNull()).select(*schema.fieldNames())
-    good.write.mode("append").parquet(f"{target}/tables/{name}")
-    (parsed.filter(F.col("reason").isNotNull())
-     .select(F.lit(name).alias("table_name"), "source_file", "reason", "raw_record", F.lit(load_id).alias("load_id"))
-     .write.mode("append").parquet(f"{target}/rejects/{name}"))
-    audit = (parsed.groupBy("source_file")
-             .agg(F.count(F.lit(1)).alias("rows_parsed"),
-                  F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
-                  F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
-                  F.min("reason").alias("sample_error"))
+
+    def append(rows: DataFrame, folder: str) -> None:
+        rows.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(f"{target}/{folder}/{name}")
+
+    append(parsed.filter(F.col("reason").isNull()).select(*schema.fieldNames()), "tables")
+    append(parsed.filter(F.col("reason").isNotNull())
+           .select(F.lit(name).alias("table_name"), "source_file", "reason", "raw_record"), "rejects")
+    counts = parsed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_parsed"), F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"), F.min("reason").alias("sample_error"))
+    audit = (files.join(counts, "source_file", "left").na.fill(0, ["rows_parsed", "rows_loaded", "rows_rejected"])
              .select(F.lit(name).alias("table_name"), "source_file", "rows_parsed", "rows_loaded",
                      "rows_rejected", "sample_error",
                      F.lit(now or dt.datetime.now()).cast("timestamp_ntz").alias("loaded_at"),
                      F.lit(load_id).alias("load_id")))
-    audit.write.mode("append").parquet(f"{target}/load_audit")
-    return spark.read.parquet(f"{target}/load_audit").filter(F.col("load_id") == load_id)
+    # The audit commits the load, so it is a single file: one short row per source file.
+    audit.coalesce(1).write.mode("append").parquet(f"{target}/load_audit")
+    return _audit(spark, target).filter(F.col("load_id") == load_id)
+
+
+def _committed(spark: SparkSession, target: str, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])).parquet(
+        f"{target}/{folder}/{name}")
+    loads = _audit(spark, target).filter(F.col("table_name") == name).select("load_id").distinct()
+    return rows.join(loads, "load_id", "left_semi").select(*schema.fieldNames())
+
+
+def loaded_rows(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
+    """The typed rows of all completed loads of one table."""
+    return _committed(spark, target, "tables", name, schema)
+
+
+def rejected_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """Rejected records of all completed loads of one table: file, reason and text."""
+    return _committed(spark, target, "rejects", name, REJECTS)
 
 
+REJECTS = T.StructType([T.StructField(c, T.StringType()) for c in ("table_name", "source_file", "reason", "raw_record")])
 AUDIT = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("source_file", T.StringType()),
     T.StructField("rows_parsed", T.LongType()), T.StructField("rows_loaded", T.LongType()),
@@ -161,8 +190,8 @@ def bulk_load(spark: SparkSession, landing_root: str, target: str,
     """Load every table from ``{landing_root}/{name}/``; one row of counts per table."""
     out = None
     for name, schema in schemas.items():
-        stats = load_table(spark, f"{landing_root}/{name}", name, schema, target).groupBy(
-            F.lit(name).alias("table_name")).agg(
-            *[F.sum(c).cast("long").alias(c) for c in ("rows_parsed", "rows_loaded", "rows_rejected")])
+        stats = load_table(spark, f"{landing_root}/{name}", name, schema, target).agg(
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("rows_parsed", "rows_loaded", "rows_rejected")]
+        ).select(F.lit(name).alias("table_name"), "*")
         out = stats if out is None else out.unionByName(stats)
     return out

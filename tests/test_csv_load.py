@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from orderflow.model import CUSTOMERS, ORDERS, REVIEWS
-from orderflow.sources.csv_load import create_tables, load_history, load_table
+from orderflow.sources.csv_load import create_tables, load_history, load_table, loaded_rows, rejected_rows, loaded_rows, rejected_rows
 
 # Made-up customer export rows for the test.
 CUSTOMERS_CSV = (
@@ -47,17 +47,17 @@ def test_dirty_customers(spark):
     root = tempfile.mkdtemp(prefix="csv-load-")
     _write(f"{root}/in/customers", "customers_1.csv", CUSTOMERS_CSV)
     stats = load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out").collect()
-    assert [(s.rows_parsed, s.rows_loaded, s.rows_rejected) for s in stats] == [(7, 4, 3)]
-    rows = {r.customer_id: r for r in spark.read.parquet(f"{root}/out/tables/customers").collect()}
+    assert [(s.rows_parsed, s.rows_loaded, s.rows_rejected) for s in stats] == [(7, 5, 2)]
+    rows = {r.customer_id: r for r in loaded_rows(spark, f"{root}/out", "customers", CUSTOMERS).collect()}
     assert rows["c1"].customer_zip_code_prefix == 1037 and rows["c1"].customer_city == "sao paulo, centro"
     assert rows["c2"].customer_zip_code_prefix is None and rows["c2"].customer_city == "  rio de janeiro "
     assert rows["c3"].customer_city == 'quote "here"' and rows["c3"].customer_state is None
     assert rows["c7"].customer_city == "back\\slash"
-    reasons = {r.reason for r in spark.read.parquet(f"{root}/out/rejects/customers").collect()}
-    assert reasons == {"bad_customer_zip_code_prefix", "bad_customer_state", "field_count"}
+    rejects = {r.reason: r.raw_record for r in rejected_rows(spark, f"{root}/out", "customers").collect()}
+    assert rejects == {"bad_customer_zip_code_prefix": "c4,u4,12x,city,SP", "field_count": "c6,u6,1,city"}
     # Loading the same folder again adds nothing.
     load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out")
-    assert spark.read.parquet(f"{root}/out/tables/customers").count() == 4
+    assert loaded_rows(spark, f"{root}/out", "customers", CUSTOMERS).count() == 5
     assert load_history(spark, f"{root}/out", table="customers").count() == 1
 
 
@@ -67,16 +67,42 @@ def test_multiline_reviews_and_gzip(spark):
     _write(f"{root}/gz/reviews", "reviews.csv.gz", REVIEWS_CSV, gz=True)
     load_table(spark, f"{root}/plain/reviews", "reviews", REVIEWS, f"{root}/a")
     load_table(spark, f"{root}/gz/reviews", "reviews", REVIEWS, f"{root}/b")
-    a = spark.read.parquet(f"{root}/a/tables/reviews")
-    b = spark.read.parquet(f"{root}/b/tables/reviews")
+    a = loaded_rows(spark, f"{root}/a", "reviews", REVIEWS)
+    b = loaded_rows(spark, f"{root}/b", "reviews", REVIEWS)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     (r1,) = a.collect()
     assert r1.review_comment_message == "line one\nline two"
     assert str(r1.review_creation_date) == "2018-01-02 00:00:00"
-    reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/a/rejects/reviews").collect())
+    reasons = sorted(r.reason for r in rejected_rows(spark, f"{root}/a", "reviews").collect())
     assert reasons == ["bad_review_creation_date", "bad_review_score"]
 
 
+def test_stopped_load_leaves_no_rows_and_is_repeated(spark):
+    root = tempfile.mkdtemp(prefix="csv-load-")
+    _write(f"{root}/in/customers", "customers_1.csv", CUSTOMERS_CSV)
+    _write(f"{root}/in/customers", "header_only.csv", CUSTOMERS_CSV.split("\n")[0] + "\n")
+    load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out")
+    # A load that stopped before its audit was written.
+    os.rename(f"{root}/out/load_audit", f"{root}/lost_audit")
+    stats = load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out").collect()
+    assert sorted((os.path.basename(s.source_file), s.rows_parsed) for s in stats) == [("customers_1.csv", 7), ("header_only.csv", 0)]
+    assert loaded_rows(spark, f"{root}/out", "customers", CUSTOMERS).count() == 5
+    assert rejected_rows(spark, f"{root}/out", "customers").count() == 2
+
+
+def test_stopped_load_leaves_no_rows_and_is_repeated(spark):
+    root = tempfile.mkdtemp(prefix="csv-load-")
+    _write(f"{root}/in/customers", "customers_1.csv", CUSTOMERS_CSV)
+    _write(f"{root}/in/customers", "header_only.csv", CUSTOMERS_CSV.split("\n")[0] + "\n")
+    load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out")
+    # A load that stopped before its audit was written.
+    os.rename(f"{root}/out/load_audit", f"{root}/lost_audit")
+    stats = load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out").collect()
+    assert sorted((os.path.basename(s.source_file), s.rows_parsed) for s in stats) == [("customers_1.csv", 7), ("header_only.csv", 0)]
+    assert loaded_rows(spark, f"{root}/out", "customers", CUSTOMERS).count() == 5
+    assert rejected_rows(spark, f"{root}/out", "customers").count() == 2
+
+
 def test_create_tables(spark):
     root = tempfile.mkdtemp(prefix="catalog-")
     create_tables(spark, "raw_test", {"shop_orders": ORDERS, "customers": CUSTOMERS}, f"{root}/raw")
