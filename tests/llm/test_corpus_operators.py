@@ -22,10 +22,11 @@ def test_near_duplicates_match_all_pairs(spark):
     rnd = random.Random(5)
     base = [" ".join(rnd.choice("abcdefghij") + rnd.choice("klmnop") for _ in range(60)) for _ in range(6)]
     texts = [None, "", "  ", "One two", "one TWO", *base]
-    for text in base * 6:
+    # One text has many different near copies, some changed too much to be linked.
+    for text in base * 6 + base[:1] * 80:
         words = text.split()
         for _ in range(rnd.choice([0, 1, 1, 2, 4])):
-            words[rnd.randrange(60)] = "zz"
+            words[rnd.randrange(60)] = rnd.choice(["zz", "zy", "zx"])
         texts.append(" ".join(words))
     docs = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)] + [(None, base[0], None, "x")], DOCS)
 
