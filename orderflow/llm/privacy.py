@@ -110,14 +110,15 @@ def revealing_terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataF
     """``doc_id`` and ``pattern``, ``strong``: regular expressions for the words to generalise or remove in it.
 
     ``found`` has the matches of each document. Copies of one passage count as one
-    context, while every document with a word counts against it, so text that is
-    merely repeated reveals nothing. Documents without such words have no row.
+    context, but each as a document, both beside the value and among all documents
+    with the word. Documents without such words have no row.
     """
     values = F.array(*map(_mentions, PATTERNS))
-    mentions = found.select(F.explode(F.flatten(values)).alias("m")).select("m.*").distinct()
-    near = (mentions.select("entity", "context", F.explode(F.array_distinct(
+    mentions = found.select("doc_id", F.explode(F.flatten(values)).alias("m")).select("doc_id", "m.*")
+    near = (mentions.select("doc_id", "entity", "context", F.explode(F.array_distinct(
         F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= how.contexts))
+        .groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"), F.count_distinct("context").alias("contexts"))
+        .filter(F.col("contexts") >= how.contexts))
     near = saved(near, "nearby-terms")
     terms = near.select("term").distinct()
     places = saved(docs.select("doc_id", F.explode(F.array_distinct(
@@ -126,7 +127,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataF
     entities = (found.select("doc_id", F.explode(F.flatten(values)).alias("m")).groupBy("m.entity")
                 .agg(F.count_distinct("doc_id").alias("documents")))
     share = F.least(F.lit(1.0), F.col("together") / F.col("uses"))
-    disclosing = (near.join(places.groupBy("term").agg(F.count(F.lit(1)).alias("uses")), "term").join(entities, "entity")
+    disclosing = (near.join(places.groupBy("term").agg(F.count_distinct("doc_id").alias("uses")), "term").join(entities, "entity")
                   .withColumn("share", share).filter((F.col("share") >= how.generalise) & (
                       F.log2(F.col("share") * total / F.col("documents")) >= how.bits))
                   .groupBy("term").agg(F.max("share").alias("share")))

@@ -82,6 +82,13 @@ def test_personal_data(spark):
     assert sanitise(docs).columns == docs.columns and sanitise(docs.limit(0)).count() == 0
 
 
+def test_names_in_copied_documents_are_hidden(spark):
+    texts = [f"{word} Zorblat wrote from jo@home.net" for word in ("red", "green", "blue", "white") for _ in range(10)]
+    texts += [f"they wrote from here, plain {i} words" for i in range(1000)]
+    clean = sanitise(spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], DOCS)).orderBy("doc_id").collect()
+    assert not any("Zorblat" in r.text for r in clean) and all("wrote from" in r.text for r in clean)
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (i % 7 + 1)), "abc"[i % 3] if i % 10 else None, "x") for i in range(6000)] + [(9000, None, "a", "x")]
     docs = spark.createDataFrame(rows, DOCS)
