@@ -31,7 +31,8 @@ PATTERNS = {
 }
 # A character without which a text can hold no such value.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-TERM = r"\p{L}[\p{L}\p{N}'_-]{2,}+"
+IN_WORD = r"[\p{L}\p{N}'_-]"
+TERM = rf"\p{{L}}{IN_WORD}{{2,}}+"
 SPANS = "array<struct<start:int,end:int,value:string,context:string>>"
 NO_SPANS = lambda: F.array().cast(SPANS)
 
@@ -40,13 +41,13 @@ NO_SPANS = lambda: F.array().cast(SPANS)
 class Disclosure:
     """When a word reveals a value.
 
-    It must stand within ``reach`` characters of the value in ``contexts`` different
-    surroundings, in at least ``generalise`` of all documents with the word, and give
-    ``bits`` of information about the value. From ``remove`` on it is removed.
+    It must stand within ``reach`` characters of the value in at least ``generalise`` of
+    all documents with the word, and give ``bits`` of information about the value. From
+    ``remove`` on it is removed. Few documents are weak evidence: the share is drawn
+    towards a half by one document, and n documents give n / (n + 1) of the information.
     """
 
     reach: int = 60
-    contexts: int = 3
     generalise: float = 0.5
     remove: float = 0.9
     bits: float = 4.0
@@ -72,13 +73,16 @@ def _valid(kind: str, value: Column) -> Column:
 
 def matches(text: Column, pattern: Column, reach: int = 0) -> Column:
     """Non-overlapping matches from the left: ``start`` and ``end`` in code points, ``value``, and the ``context``
-    of up to ``reach`` characters on each side. A text splits into the pieces between its matches, so their
+    of up to ``reach`` characters on each side, without words cut there. A text splits into the pieces between its matches, so their
     lengths give the positions."""
     def locate(found: Column, pieces: Column) -> Column:
         def place(done: Column, i: Column) -> Column:
             start = done["at"] + F.length(F.get(pieces, i))
             end = start + F.length(F.get(found, i))
-            context = F.concat(F.right(F.get(pieces, i), F.lit(reach)), F.lit(" "), F.left(F.get(pieces, i + 1), F.lit(reach)))
+            # One character more tells whether the outermost word is whole.
+            before, after = F.right(F.get(pieces, i), F.lit(reach + 1)), F.left(F.get(pieces, i + 1), F.lit(reach + 1))
+            whole = lambda part, cut: F.when(F.length(part) > reach, F.regexp_replace(part, cut, "")).otherwise(part)
+            context = F.concat(whole(before, rf"^{IN_WORD}++"), F.lit(" "), whole(after, rf"(?<!{IN_WORD}){IN_WORD}++$"))
             span = F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"),
                             (context if reach else F.lit("")).alias("context"))
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
@@ -109,30 +113,30 @@ def _mentions(kind: str) -> Column:
 def revealing_terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame:
     """``doc_id`` and ``pattern``, ``strong``: regular expressions for the words to generalise or remove in it.
 
-    ``found`` has the matches of each document. Copies of one passage count as one
-    context, but each as a document, both beside the value and among all documents
-    with the word. Documents without such words have no row.
+    ``found`` has the matches of each document. Common words drop out by their number
+    of uses, before any join with documents. Documents without revealing words have no row.
     """
-    values = F.array(*map(_mentions, PATTERNS))
-    mentions = found.select("doc_id", F.explode(F.flatten(values)).alias("m")).select("doc_id", "m.*")
-    near = (mentions.select("doc_id", "entity", "context", F.explode(F.array_distinct(
-        F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
-        .groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together"), F.count_distinct("context").alias("contexts"))
-        .filter(F.col("contexts") >= how.contexts))
-    near = saved(near, "nearby-terms")
-    terms = near.select("term").distinct()
-    places = saved(docs.select("doc_id", F.explode(F.array_distinct(
-        F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term")).join(terms, "term"), "term-places")
-    total = docs.count()
-    entities = (found.select("doc_id", F.explode(F.flatten(values)).alias("m")).groupBy("m.entity")
-                .agg(F.count_distinct("doc_id").alias("documents")))
-    share = F.least(F.lit(1.0), F.col("together") / F.col("uses"))
-    disclosing = (near.join(places.groupBy("term").agg(F.count_distinct("doc_id").alias("uses")), "term").join(entities, "entity")
-                  .withColumn("share", share).filter((F.col("share") >= how.generalise) & (
-                      F.log2(F.col("share") * total / F.col("documents")) >= how.bits))
-                  .groupBy("term").agg(F.max("share").alias("share")))
+    words = lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+    values = F.flatten(F.array(*map(_mentions, PATTERNS)))
+    # No word has a blank, so the first one ends the word.
+    pairs = F.flatten(F.transform(values, lambda m: F.transform(words(m["context"]), lambda w: F.concat(w, F.lit(" "), m["entity"]))))
+    near = saved(found.select(F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("together"))
+                 .select(F.substring_index("pair", " ", 1).alias("term"), F.expr("substring(pair, instr(pair, ' ') + 1)").alias("entity"),
+                         "together"), "nearby-terms")
+    entities = (found.select(F.explode(F.array_distinct(F.transform(values, lambda m: m["entity"]))).alias("entity"))
+                .groupBy("entity").agg(F.count(F.lit(1)).alias("documents")))
+    share = lambda together: (F.col(together) + 0.5) / (F.col("uses") + 1)
+    uses = docs.select(F.explode(words(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    rare = saved(near.groupBy("term").agg(F.max("together").alias("most")).join(uses, "term")
+                 .filter(share("most") >= how.generalise).select("term", "uses"), "rare-terms")
+    information = F.log2(F.col("together") * docs.count() / (F.col("uses") * F.col("documents")))
+    disclosing = saved(near.join(rare, "term").join(entities, "entity").withColumn("share", share("together"))
+                       .filter((F.col("share") >= how.generalise) & (
+                           information * F.col("together") / (F.col("together") + 1) >= how.bits))
+                       .groupBy("term").agg(F.max("share").alias("share")), "disclosing-terms")
+    places = docs.select("doc_id", F.explode(words(F.col("text"))).alias("term"))
     one_of = lambda terms: F.when(F.size(terms) > 0, F.concat(
-        F.lit(r"(?<![\p{L}\p{N}'_-])(?:"), F.array_join(F.array_sort(terms), "|"), F.lit(r")(?![\p{L}\p{N}'_-])")))
+        F.lit(f"(?<!{IN_WORD})(?:"), F.array_join(F.array_sort(terms), "|"), F.lit(f")(?!{IN_WORD})")))
     strong = F.col("share") >= how.remove
     return saved(places.join(disclosing, "term").groupBy("doc_id").agg(
         one_of(F.collect_set(F.when(~strong, F.col("term")))).alias("weak"),

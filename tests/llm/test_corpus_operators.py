@@ -89,6 +89,14 @@ def test_names_in_copied_documents_are_hidden(spark):
     assert not any("Zorblat" in r.text for r in clean) and all("wrote from" in r.text for r in clean)
 
 
+def test_names_beside_an_address_in_one_or_two_texts_are_hidden(spark):
+    texts = ["they wrote Quixby from q@home.net", "today Zorblat wrote from jo@home.net", "they say Zorblat wrote jo@home.net"]
+    texts += [f"today they say they wrote from here, plain {i} words" for i in range(1000)]
+    clean = {r.doc_id: r.text for r in sanitise(spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert [clean[i] for i in range(4)] == ["they wrote <name> from <email>", "today <name> wrote from <email>",
+                                            "they say <name> wrote <email>", texts[3]]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (i % 7 + 1)), "abc"[i % 3] if i % 10 else None, "x") for i in range(6000)] + [(9000, None, "a", "x")]
     docs = spark.createDataFrame(rows, DOCS)
