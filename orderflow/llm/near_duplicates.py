@@ -237,9 +237,12 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` without those that a kept near duplicate stands for."""
+    """The rows of ``docs`` without those that a kept near duplicate stands for.
+
+    Of rows with the same ``doc_id`` and text one is kept, as of rows with the same text and no id.
+    """
     gone = saved(near_duplicates(docs, how).filter("not kept").select("doc_id").distinct(), "dropped-duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_copies_without_an_id_are_dropped(spark):
+    rows = [(1, "one text", None, "x"), (1, "one text", None, "x"), (None, "other words", None, "x"), (None, "other words", None, "x"), (None, "third", None, "x")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "other words"), (0, "third"), (1, "one text")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(1000, 999), (1000, 1000), (5, None), (2000, 2000)], "a long, b long"))
