@@ -2,7 +2,9 @@
 
 The test items form an inverted index with BM25 weights. Every text is cut into
 overlapping passages, each is a query, and all items above a score are retrieved,
-without a limit on their number. Posting lists are cut into blocks of neighbouring
+without a limit on their number. Items are searched by length, one class per
+doubling, with passages that fit the class, so words scattered over a long passage
+never add up to a short item. Posting lists are cut into blocks of neighbouring
 items with the largest weight of each; a passage opens a block only when these
 maxima could add up to the score (block-max WAND). What is retrieved must also
 share the word order of the item's question and the words of its answer.
@@ -15,7 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -61,27 +63,13 @@ def _expand(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-class ItemIndex:
-    """Inverted index over test items (``item_id``, ``text``). Items without a word are never found."""
+class LengthClass:
+    """Items of up to ``half`` words with their weights, searched in passages of twice as many words."""
 
-    def __init__(self, items: pd.DataFrame, how: Match) -> None:
-        self.how, texts = how, [_words(text) for text in items["text"]]
-        use = [k for k, words in enumerate(texts) if words]
-        self.ids, texts = items["item_id"].to_numpy()[use], [texts[k] for k in use]
-        self.parts = [self._question_and_answer(items["text"].iloc[k]) for k in use]
-        self.half = max([how.passage_words, *map(len, texts)])
-        counts = [Counter(words) for words in texts]
-        spread = Counter(w for c in counts for w in c)
-        self.terms = {w: k for k, w in enumerate(spread)}
-        rarity = {w: np.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
-        mean = sum(map(len, texts)) / max(1, len(texts))
-        self.weights: list[dict[int, float]] = []
-        for words, found in zip(texts, counts):
-            slow = how.saturation * (1 - how.length_share + how.length_share * len(words) / mean)
-            weight = {self.terms[w]: rarity[w] * n * (how.saturation + 1) / (n + slow) for w, n in found.items()}
-            total = sum(weight.values())
-            self.weights.append({w: x / total for w, x in weight.items()})
-        self.blocks = -(-len(texts) // how.block_items)
+    def __init__(self, half: int, ids: np.ndarray, weights: list[dict[int, float]], parts: list[tuple[int, set, set]],
+                 terms: dict[bytes, int], how: Match) -> None:
+        self.half, self.ids, self.weights, self.parts, self.terms, self.how = half, ids, weights, parts, terms, how
+        self.blocks = -(-len(ids) // how.block_items)
         maxima: dict[tuple[int, int], float] = {}
         for item, weight in enumerate(self.weights):
             for term, x in weight.items():
@@ -92,15 +80,6 @@ class ItemIndex:
         self.most = np.array([maxima[key] for key in ordered])
         self.first = np.searchsorted([t for t, _ in ordered], np.arange(len(self.terms) + 1))
 
-    @staticmethod
-    def _question_and_answer(text: str) -> tuple[int, set, set]:
-        """Length of the question's word runs (three, if it has as many), these runs, and the answer's words."""
-        found = next(filter(None, (pattern.fullmatch(text.strip()) for pattern in ANSWER)), None)
-        question, answer = found.groups() if found else (text, text)
-        question = _words(question)
-        size = min(3, len(question))
-        return size, _runs(question, size), set(_words(answer))
-
     def _open_blocks(self, terms: np.ndarray, halves: np.ndarray, count: int) -> np.ndarray:
         """Pairs of passage and block whose maxima reach the score; a passage is two neighbouring halves."""
         keys = np.sort(halves * len(self.terms) + terms)
@@ -112,11 +91,10 @@ class ItemIndex:
         bounds[:-1] += bounds[1:]
         return np.argwhere(bounds >= self.how.score - 1e-9)
 
-    def _search(self, texts: list[list[bytes]]) -> Iterator[tuple[int, dict]]:
+    def search(self, texts: list[list[bytes]], terms: list[np.ndarray]) -> Iterator[tuple[int, dict]]:
         """Number of the text and match, for every passage and item above the bounds."""
         halves = [len(words) // self.half + 2 for words in texts]  # the last is empty and separates the texts
         starts = np.cumsum(halves) - halves
-        terms = [np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words)) for words in texts]
         places = np.concatenate([first + np.arange(len(t)) // self.half for first, t in zip(starts, terms)])
         terms = np.concatenate(terms)
         known = terms >= 0
@@ -134,6 +112,44 @@ class ItemIndex:
                         yield text, {"item_id": int(self.ids[item]), "score": score, "question": shares[0],
                                      "answer": shares[1], "start": start}
 
+
+class ItemIndex:
+    """Inverted index over test items (``item_id``, ``text``). Items without a word are never found."""
+
+    def __init__(self, items: pd.DataFrame, how: Match) -> None:
+        self.how, texts = how, [_words(text) for text in items["text"]]
+        use = [k for k, words in enumerate(texts) if words]
+        ids, texts = items["item_id"].to_numpy()[use], [texts[k] for k in use]
+        parts = [self._question_and_answer(items["text"].iloc[k]) for k in use]
+        counts = [Counter(words) for words in texts]
+        spread = Counter(w for c in counts for w in c)
+        self.terms = {w: k for k, w in enumerate(spread)}
+        rarity = {w: np.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
+        mean = sum(map(len, texts)) / max(1, len(texts))
+        weights: list[dict[int, float]] = []
+        for words, found in zip(texts, counts):
+            slow = how.saturation * (1 - how.length_share + how.length_share * len(words) / mean)
+            weight = {self.terms[w]: rarity[w] * n * (how.saturation + 1) / (n + slow) for w, n in found.items()}
+            total = sum(weight.values())
+            weights.append({w: x / total for w, x in weight.items()})
+        classes: dict[int, list[int]] = {}
+        for item, words in enumerate(texts):
+            half = how.passage_words
+            while half < len(words):
+                half *= 2
+            classes.setdefault(half, []).append(item)
+        self.classes = [LengthClass(half, ids[use], [weights[k] for k in use], [parts[k] for k in use], self.terms, how)
+                        for half, use in sorted(classes.items())]
+
+    @staticmethod
+    def _question_and_answer(text: str) -> tuple[int, set, set]:
+        """Length of the question's word runs (three, if it has as many), these runs, and the answer's words."""
+        found = next(filter(None, (pattern.fullmatch(text.strip()) for pattern in ANSWER)), None)
+        question, answer = found.groups() if found else (text, text)
+        question = _words(question)
+        size = min(3, len(question))
+        return size, _runs(question, size), set(_words(answer))
+
     def find(self, texts: pd.Series) -> list[list[dict]]:
         """The items in each text, each with its best passage."""
         found: list[dict[int, dict]] = [{} for _ in texts]
@@ -142,7 +158,8 @@ class ItemIndex:
             part.append(_words(text))
             size += len(part[-1])
             if size >= self.how.slice_words or number == len(texts):
-                for k, match in self._search(part) if self.terms else ():
+                terms = [np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words)) for words in part]
+                for k, match in chain.from_iterable(c.search(part, terms) for c in self.classes):
                     best = found[first + k].setdefault(match["item_id"], match)
                     if match["score"] > best["score"]:
                         found[first + k][match["item_id"]] = match

@@ -79,6 +79,16 @@ def test_leaks(spark, docs, nothing):
     assert find_leaks(nothing, items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_a_long_item_does_not_widen_the_search_for_short_ones(spark, docs):
+    question = "Which animal guards the northern gate of the hidden city? The silver heron guards it at night."
+    long = " ".join(f"entry{i}" for i in range(5000))
+    items = spark.createDataFrame([(1, question), (2, long)], "item_id long, text string")
+    filler = " ".join(f"word{i}" for i in range(300))
+    scattered = f" {filler} ".join(["Which animal guards the northern", "gate of the hidden city", "The silver heron guards it at night"])
+    some = spark.createDataFrame([(1, scattered, None, "x"), (2, f"{filler} {question}", None, "x"), (3, f"{filler} {long}", None, "x")], docs.schema)
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(some, items).collect()) == [(2, 1), (3, 2)]
+
+
 def test_licenses(spark, nothing):
     notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
               "documentation files, to deal in the Software without restriction")
