@@ -24,8 +24,8 @@ from orderflow.llm.text import bound, words
 GOOD, BAD, ABSTAIN = 1, -1, 0
 SYMBOLS = r"[#*$%&|<>]"
 PLACE_BITS = 28
-# Letters only, but for one closing punctuation mark.
-PLAIN_WORD = r"(?<![^ \t-\r])\p{L}++[.,;:?!]?(?![^ \t-\r])"
+# Letters with their accents, vowel signs and joiners only, but for one closing punctuation mark.
+PLAIN_WORD = r"(?<![^ \t-\r])\p{L}[\p{L}\p{M}\x{200C}\x{200D}]*+[.,;:?!]?(?![^ \t-\r])"
 
 
 def _repeated_words(ws: Column) -> Column:

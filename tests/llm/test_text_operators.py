@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -123,6 +125,14 @@ def test_quality_measures_match_a_plain_count(spark, docs, nothing):
     assert keep_good(nothing).columns == docs.columns and assess(nothing).count() == 0
 
 
+def test_clean_text_with_vowel_signs_or_separate_accents_is_kept(spark, docs):
+    hindi = "नदी पुरानी चक्की के पास बहती है और बच्चे हर सुबह पानी को पहिया घुमाते हुए देखते हैं फिर स्कूल जाते हैं".split()
+    french = unicodedata.normalize("NFD", "élève vélo été forêt là déjà bientôt fenêtre rivière thé château où très près père mère frère").split()
+    texts = [" ".join(random.Random(i).choices(words, k=60)) for i, words in enumerate((hindi, french))]
+    rows = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], docs.schema)
+    assert keep_good(rows).count() == 2
+
+
 def test_parts_follow_the_id_alone(spark):
     from orderflow.llm.text import part_of
     from pyspark.sql import functions as F
