@@ -22,6 +22,8 @@ RULES = [
     ("allow", "org", "/fr/"),
 ]
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+# Parameters that tell where a visitor came from, not what the page shows.
+TRACKING = r"(?i)^(?:utm_[^=]*|gclid|gbraid|wbraid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(?:=|$)"
 CANONICAL = r'(?is)<link\b[^>]*\brel\s*=\s*["\']?canonical\b[^>]*>'
 REFRESH = r'(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["\']?refresh\b[^>]*>'
 
@@ -41,10 +43,12 @@ def path(url: Column) -> Column:
 
 
 def standard_address(url: Column) -> Column:
-    """The address most sites redirect to: https, no ``www.`` or ``m.``, no query or fragment, no closing slash or ``.html``."""
+    """The address most sites redirect to: https, no ``www.`` or ``m.``, no tracking parameters or fragment, no closing slash or ``.html``."""
     site = F.regexp_replace(host(url), r"^(?:www|m)\.(?=.*\.)", "")
     page = F.regexp_replace(path(url), r"(?:/|\.html?|/index\.html?)$", "")
-    return F.when(host(url) != "", F.concat(F.lit("https://"), site, F.when(page == "", "/").otherwise(page)))
+    asked = F.filter(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"), lambda p: (p != "") & ~p.rlike(TRACKING))
+    query = F.when(F.size(asked) > 0, F.concat(F.lit("?"), F.array_join(asked, "&"))).otherwise("")
+    return F.when(host(url) != "", F.concat(F.lit("https://"), site, F.when(page == "", "/").otherwise(page), query))
 
 
 def page_links(pages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from orderflow.llm.components import connected_components
 from orderflow.llm.mixture import Plan, placed_documents, with_positions
 from orderflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from orderflow.llm.privacy import sanitise, sanitised_spans, span_digest
-from orderflow.llm.urls import RULES, judge
+from orderflow.llm.urls import RULES, judge, standard_address
 
 DOCS = "doc_id long, text string, source string, content string"
 
@@ -135,3 +135,9 @@ def test_url_rules_reach_aliases(spark):
     # One allowed address outweighs the blocked ones of its group.
     found = judge(pages, spark.createDataFrame(RULES, "verdict string, host string, path string"), links)
     assert {r.verdict for r in found.filter("page_id in (4, 5)").collect()} == {"allow"}
+
+
+def test_pages_of_one_script_are_no_aliases(spark):
+    urls = ["http://www.shop.io/view?id=1&utm_source=x#top", "https://shop.io/view?id=1", "https://shop.io/view?id=2", "https://shop.io/view/?gclid=3"]
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select(standard_address(F.col("url"))).collect()
+    assert [r[0] for r in found] == ["https://shop.io/view?id=1", "https://shop.io/view?id=1", "https://shop.io/view?id=2", "https://shop.io/view"]
