@@ -51,11 +51,35 @@ def standard_address(url: Column) -> Column:
     return F.when(host(url) != "", F.concat(F.lit("https://"), site, F.when(page == "", "/").otherwise(page), query))
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The full address of a page's ``link``, which may be relative to the page's ``url``; NULL if it leads to no other page."""
+    scheme, site = F.regexp_extract(url, r"^([^/?#]*?)://", 1), F.regexp_extract(url, r"^([^/?#]*?://[^/?#]*)", 1)
+    page = F.when(path(url) == "", "/").otherwise(path(url))
+    start = F.regexp_extract(link, r"^[^?#]*", 0)
+    rest = F.substr(link, F.length(start) + 1)
+    whole = F.when(F.startswith(start, F.lit("/")), start).when(start == "", page).otherwise(
+        F.concat(F.regexp_extract(page, r"(?s)^.*/", 0), start))
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    # The path's dots are steps; one at the end leads to a folder.
+    parts = F.split(F.regexp_replace(F.substr(whole, F.lit(2)), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    there = F.concat(F.lit("/"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/"))
+    return (F.when((link == "") | F.startswith(link, F.lit("#")), None)
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(F.contains(link, F.lit("://")), link))
+            .when(site == "", None)
+            .when(F.startswith(link, F.lit("//")), F.concat(scheme, F.lit(":"), link))
+            .otherwise(F.concat(site, there, rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links ``url``, ``alias`` of pages (``url``, ``html``): canonical link, refresh redirect and standard address."""
     canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL, 0), r'(?i)\bhref\s*=\s*["\']?([^"\'\s>]+)', 1)
     redirect = F.regexp_extract(F.regexp_extract("html", REFRESH, 0), r'(?i)\burl\s*=\s*["\']?([^"\'\s>]+)', 1)
-    aliases = F.array(standard_address(F.col("url")), canonical, redirect)
+    full = lambda link: resolved(F.replace(link, F.lit("&amp;"), F.lit("&")), F.col("url"))
+    aliases = F.array(standard_address(F.col("url")), full(canonical), full(redirect))
     return pages.select("url", F.explode(aliases).alias("alias")).filter(F.col("alias").contains("://"))
 
 

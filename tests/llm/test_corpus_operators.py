@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from hashlib import sha256
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from orderflow.llm.components import connected_components
 from orderflow.llm.mixture import Plan, placed_documents, with_positions
 from orderflow.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from orderflow.llm.privacy import sanitise, sanitised_spans, span_digest
-from orderflow.llm.urls import RULES, judge, standard_address
+from orderflow.llm.urls import RULES, judge, page_links, standard_address
 
 DOCS = "doc_id long, text string, source string, content string"
 
@@ -141,3 +142,18 @@ def test_pages_of_one_script_are_no_aliases(spark):
     urls = ["http://www.shop.io/view?id=1&utm_source=x#top", "https://shop.io/view?id=1", "https://shop.io/view?id=2", "https://shop.io/view/?gclid=3"]
     found = spark.createDataFrame([(u,) for u in urls], "url string").select(standard_address(F.col("url"))).collect()
     assert [r[0] for r in found] == ["https://shop.io/view?id=1", "https://shop.io/view?id=1", "https://shop.io/view?id=2", "https://shop.io/view"]
+
+
+def test_relative_links_lead_to_aliases(spark):
+    base = "http://example.com/a/b?q=1"
+    links = ["/de/x", "//host.io/x", "page.html", "../c/./d?e=1&amp;f=2", "?id=2", "../../..", "https://b.io/x", "HTTP://b.io", ".", "x/..",
+             "#top", "mailto:a@b.io"]
+    pages = spark.createDataFrame([(i, base, f'<link rel="canonical" href="{link}">') for i, link in enumerate(links)], "page_id long, url string, html string")
+    found = [[r.alias for r in page_links(pages.filter(F.col("page_id") == i)).collect()][1:] for i in (10, 11)]
+    assert found == [[], []]
+    found = {r.alias for r in page_links(pages).collect()} - {"https://example.com/a/b?q=1"}
+    assert found == {urljoin(base, link.replace("&amp;", "&")) if "//b.io" not in link else link for link in links[:10]}
+    page = [(1, "http://example.com/x", '<meta http-equiv="refresh" content="0; url=/de/x">')]
+    page = spark.createDataFrame(page, "page_id long, url string, html string")
+    rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
+    assert [r.verdict for r in judge(page, rules, page_links(page)).collect()] == ["block"]
