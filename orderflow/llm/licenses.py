@@ -3,7 +3,8 @@
 Each notice template is listed under its words that fewest texts have. Where such
 a word occurs in a text, the index tells where each notice would have to start;
 starts on which a template's rare words agree are candidates. A candidate
-counts when its mandatory key phrases stand there and enough words match in place.
+counts when its mandatory key phrases stand there, at most a few words off their
+place, and enough words match in order.
 The names of licenses are templates too, of which every word must match.
 """
 
@@ -36,9 +37,10 @@ class Notice:
 
 NOTICES = [
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                  "associated documentation files to deal in the software without restriction",
+                  "associated documentation files the software to deal in the software without restriction",
            ("free of charge", "without restriction")),
-    Notice("apache", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license",
+    Notice("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+                     "with the license",
            ("apache license", "except in compliance")),
     Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
                   "general public license as published by the free software foundation", ("gnu general public license",)),
@@ -75,15 +77,27 @@ def _templates() -> list[Template]:
     return names + [notice(n) for n in NOTICES]
 
 
+def _in_order(a: list[bytes], b: list[bytes]) -> int:
+    """The most words that ``a`` and ``b`` have in common in the same order."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        corner = 0
+        for j, y in enumerate(b, 1):
+            corner, row[j] = row[j], corner + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
 class RareWordIndex:
     """Templates listed by their rarest words: for each word, the templates and the word's place in them.
 
     ``texts_with`` tells how many of ``texts`` have each word. A name needs its rarest
-    word, a notice ``agree`` of its ``rare`` rarest ones in the right places.
+    word, a notice ``agree`` of its ``rare`` rarest ones in the right places. Words left
+    out or put in may move parts of a notice by up to ``shift`` words.
     """
 
-    def __init__(self, texts: int, texts_with: dict[bytes, int], rare: int = 4, agree: int = 2, matching: float = 0.7) -> None:
-        self.agree, self.matching, self.templates = agree, matching, _templates()
+    def __init__(self, texts: int, texts_with: dict[bytes, int], rare: int = 4, agree: int = 2, matching: float = 0.7,
+                 shift: int = 3) -> None:
+        self.agree, self.matching, self.shift, self.templates = agree, matching, shift, _templates()
         self.rarity = {w: log((texts + 1) / (texts_with.get(w, 0) + 0.5)) for t in self.templates for w in t.words}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, template in enumerate(self.templates):
@@ -96,15 +110,28 @@ class RareWordIndex:
         votes = Counter((number, at - place) for at, word in enumerate(words) if word in self.postings
                         for number, place in self.postings[word])
         found = []
-        for (number, start), n in votes.items():
+        for number, start in votes:
             template = self.templates[number]
-            if start < 0 or n < (1 if template.name else self.agree):
+            shifts = range(1) if template.name else range(-self.shift, self.shift + 1)
+            if sum(votes[number, start + k] for k in shifts) < (1 if template.name else self.agree):
+                continue
+            # Behind moved words a vote misses the start by as much; the first word tells it.
+            start = next((start + k for k in sorted(shifts, key=abs) if start + k >= 0 and words[start + k:start + k + 1] == template.words[:1]), start)
+            if start < 0:
                 continue
-            if all(words[start + at:start + at + len(key)] == key for at, key in template.keys):
-                share = sum(a == b for a, b in zip(template.words, words[start:])) / len(template.words)
-                if share >= (1 if template.name else self.matching):
-                    found.append((start, template, share))
-        return found
+            if all(any(words[max(0, at + k):at + k + len(key)] == key for k in shifts)
+                   for at, key in ((start + at, key) for at, key in template.keys)):
+                size = len(template.words)
+                in_place = sum(a == b for a, b in zip(template.words, words[start:start + size]))
+                same = in_place if template.name or in_place == size else _in_order(template.words, words[start:start + size + self.shift])
+                if same >= size * (1 if template.name else self.matching):
+                    found.append((-in_place, start, number, same / size))
+        # Parts of one notice may still tell different starts; the one with most words in place counts.
+        best: dict[tuple[int, int], float] = {}
+        for _, start, number, share in sorted(found):
+            if self.templates[number].name or not any((number, start + k) in best for k in range(-self.shift, self.shift + 1)):
+                best[number, start] = share
+        return [(start, self.templates[number], share) for (number, start), share in best.items()]
 
 
 def rare_word_index(docs: DataFrame) -> RareWordIndex:

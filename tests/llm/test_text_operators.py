@@ -103,6 +103,17 @@ def test_licenses(spark, nothing):
     assert find_licenses(nothing).count() == 0
 
 
+def test_standard_license_notices(spark):
+    mit = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation '
+           'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy')
+    apache = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+              'License. You may obtain a copy of the License at')
+    texts = [mit, f"Copyright 2020 A. Author {apache}", mit.replace("any person", "any person or company"), mit.replace("without restriction", "")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(p.label, p.start, p.share == 1) for p in r.places if not p.name] for r in find_licenses(docs).collect()}
+    assert found == {0: [("mit", 0, True)], 1: [("apache", 4, True)], 2: [("mit", 0, True)], 3: []}
+
+
 def test_quality_measures_match_a_plain_count(spark, docs, nothing):
     repeated = "a b c a b c a b\nx y\nx y\n \n \n#$ <b> c a"
     some = docs.union(spark.createDataFrame([(20, repeated, None, "x"), (21, "SPAM!! $$$ " * 60, None, "x")], docs.schema))
