@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.model import load_tables
-from orderflow.plans import audit, explore, funnel, orders, primary, root_cause, segments, sellers, trends
+from orderflow.model import load_tables, read_table
+from orderflow.plans import approx, audit, explore, funnel, orders, primary, refresh, root_cause, segments, sellers, trends
+from orderflow.session import workspace
+from orderflow.sources import landing, review_load
+from orderflow.sources.export import export_csv, read_lines
+from orderflow.sources.standing import StandingTable
+from orderflow.sources.warehouse import Warehouse
 
 
 def _run(analysis):
@@ -32,7 +37,6 @@ payment_mix = _run(explore.payment_mix)
 
 # Data quality
 quality_audit = _run(audit.quality_audit)
-quality_violations = _run(audit.quality_violations)
 duplicate_rows_report = _run(audit.duplicate_rows_report)
 referential_integrity = _run(audit.referential_integrity)
 column_null_profile = _run(audit.column_null_profile)
@@ -88,84 +92,66 @@ freight_share_by_category = _run(sellers.freight_share_by_category)
 review_response_time = _run(root_cause.review_response_time)
 
 
-# Landed review files
-def _landing_lines(spark: SparkSession, path: str) -> DataFrame:
-    from orderflow.model import read_table
+# Jobs that write. ``target`` is the lasting folder that they keep up to date, where repeated
+# runs find what earlier ones loaded; without it, each run gets a folder of its own.
+def quality_violations(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Write the records behind each quality rule to the quarantine table; return the table."""
+    found = audit.quality_violations(load_tables(spark, path))
+    table = StandingTable(spark, target or workspace(spark, "quality-violations"), found.schema)
+    table.replace(found)
+    return table.rows()
 
-    return read_table(spark, path, "landing_lines")
 
+def build_warehouse(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Fill the raw and analytics tables and the quarantine; return the row counts of each table."""
+    return Warehouse(spark, target or workspace(spark, "warehouse")).build(load_tables(spark, path))
 
-def _load_reviews(spark: SparkSession, path: str) -> str:
-    from orderflow.session import workspace
-    from orderflow.sources import review_load
 
-    target = workspace(spark, "review-load")
-    review_load.load_landed_reviews(spark, _landing_lines(spark, path), target)
+def _load_reviews(spark: SparkSession, path: str, target: str | None) -> str:
+    target = target or workspace(spark, "review-load")
+    review_load.load_landed_reviews(spark, read_table(spark, path, "landing_lines"), target)
     return target
 
 
 def landing_scan(spark: SparkSession, path: str) -> DataFrame:
     """Review export files in the landing area with landing date, line count and the file each repeats."""
-    from orderflow.sources import landing
+    return landing.landing_scan(read_table(spark, path, "landing_lines"))
 
-    return landing.landing_scan(_landing_lines(spark, path))
 
+def ingest_landing_reviews(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Load the landed review files; return the rows that were appended to the reviews table."""
+    return review_load.loaded_reviews(spark, _load_reviews(spark, path, target))
 
-def ingest_landing_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Load the landed review files; return the rows the load appended to the reviews table."""
-    from orderflow.sources import review_load
 
-    return review_load.loaded_reviews(spark, _load_reviews(spark, path))
-
-
-def landing_rejects(spark: SparkSession, path: str) -> DataFrame:
+def landing_rejects(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Load the landed review files; return the quarantined records."""
-    from orderflow.sources import review_load
-
-    return review_load.quarantined(spark, _load_reviews(spark, path))
+    return review_load.quarantined(spark, _load_reviews(spark, path, target))
 
 
-def load_history(spark: SparkSession, path: str) -> DataFrame:
+def load_history(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Load the landed review files; return the per-file load audit."""
-    from orderflow.sources import review_load
+    return review_load.load_history(spark, _load_reviews(spark, path, target))
 
-    return review_load.load_history(spark, _load_reviews(spark, path))
 
-
-def reviews_after_load(spark: SparkSession, path: str) -> DataFrame:
+def reviews_after_load(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """The reviews table after the landed review files were loaded into it."""
-    from orderflow.model import read_table
-    from orderflow.sources import review_load
-
-    target = _load_reviews(spark, path)
+    target = _load_reviews(spark, path, target)
     return review_load.reviews_after_load(read_table(spark, path, "reviews"), spark, target)
 
 
-def analytics_refresh(spark: SparkSession, path: str) -> DataFrame:
+def analytics_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Run and publish the eighteen analyses; one row per analysis with its result row count."""
-    from orderflow.plans.refresh import analytics_refresh as refresh
-    from orderflow.session import workspace
-
-    return refresh(spark, load_tables(spark, path), workspace(spark, "analytics"))
+    return refresh.analytics_refresh(spark, load_tables(spark, path), target or workspace(spark, "analytics"))
 
 
 def export_funnel_csv(spark: SparkSession, path: str) -> DataFrame:
     """Write the fulfillment funnel as a CSV file in the published format; return the file's lines."""
-    from orderflow.session import workspace
-    from orderflow.sources.export import export_csv, read_lines
-
     folder = export_csv(funnel.fulfillment_funnel(load_tables(spark, path)),
                         workspace(spark, "funnel-csv"), order=["step_num"], one_file=True)
     return read_lines(spark, folder)
 
 
 # Approximate
-def _approx(name):
-    from orderflow.plans import approx
-
-    return _run(getattr(approx, name))
-
-
-approx_monthly_customers = _approx("approx_monthly_customers")
-approx_delivery_quantiles = _approx("approx_delivery_quantiles")
-approx_top_sellers = _approx("approx_top_sellers")
+approx_monthly_customers = _run(approx.approx_monthly_customers)
+approx_delivery_quantiles = _run(approx.approx_delivery_quantiles)
+approx_top_sellers = _run(approx.approx_top_sellers)

@@ -13,7 +13,7 @@ from orderflow.model import KEY_COLUMNS, TABLE_SCHEMAS, Tables
 from orderflow.operators import outcomes as o
 
 
-def _order_rules():
+def order_rules():
     """Row-level rules on orders. A comparison with a NULL timestamp is no violation."""
     return [
         ("delivered_status_no_delivery_date", o.is_delivered() & o.arrived().isNull()),
@@ -47,7 +47,7 @@ def quality_audit(t: Tables) -> DataFrame:
     The three row rules share one scan of orders; the three missing-reference
     rules are anti joins.
     """
-    rules = _order_rules()
+    rules = order_rules()
     row_counts = t.orders.agg(*[F.count_if(cond).alias(name) for name, cond in rules]).select(
         F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("issue_count"))
                            for name, _ in rules])))
@@ -84,7 +84,7 @@ def quality_violations(t: Tables) -> DataFrame:
     Per check, ``row_count`` sums to the count reported by :func:`quality_audit`,
     so the result can be written to a quarantine table and reconciled.
     """
-    rules = _order_rules()
+    rules = order_rules()
     flagged = t.orders.select("order_id", F.inline(F.array(*[
         F.struct(F.lit(name).alias("check_name"), cond.alias("violated")) for name, cond in rules])))
     row_rules = (flagged.filter(F.col("violated"))

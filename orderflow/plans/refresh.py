@@ -1,20 +1,23 @@
 """Refresh the published analyses: run all eighteen, save each as a table and a CSV file.
 
-Each run writes every result to a new versioned folder and then points the
-catalog table at it, so readers see either the previous or the new result,
-never a partial one; a rerun after a stop simply publishes a new version.
+Each run writes every result to a new folder and then publishes them all with one
+file, so readers see either the previous results or the new ones, never a mixture;
+a rerun after a stop simply publishes a new run.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.model import Tables
 from orderflow.plans import audit, explore, funnel, root_cause, segments, trends
+from orderflow.sources import versions
 from orderflow.sources.export import export_csv
+from orderflow.sources.versions import point_table
 
 ANALYSES = {
     "orders_profile": explore.orders_profile,
@@ -45,33 +48,39 @@ ONE_DECIMAL = {
 }
 
 
-def publish(spark: SparkSession, df: DataFrame, namespace: str, name: str, folder: str) -> None:
-    """Write ``df`` to ``folder`` and point table ``namespace.name`` at it in one catalog step."""
-    df.write.mode("errorifexists").parquet(folder)
-    table = f"{namespace}.{name}"
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=folder, source="parquet")
+def published(spark: SparkSession, root: str) -> str | None:
+    """The folder of the results that are current: ``tables/{analysis}`` and ``csv/{analysis}`` of one run."""
+    run = versions.newest(spark, root)[1].get("run")
+    return run and f"{root}/runs/{run}"
 
 
-def analytics_refresh(spark: SparkSession, t: Tables, root: str, namespace: str = "analytics") -> DataFrame:
-    """Run the eighteen analyses, publish each as a table and a CSV file; one row per analysis."""
-    run = uuid.uuid4().hex[:12]
+def attach(spark: SparkSession, root: str, namespace: str = "analytics") -> None:
+    """Point the catalog tables of ``namespace`` at the current results, creating what is missing.
+
+    A refresh ends with this step. After a stop, or in a new session, it can be repeated.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{root}/{namespace}.db'")
-    counts = []
+    for name in ANALYSES:
+        folder = f"{published(spark, root)}/tables/{name}"
+        point_table(spark, namespace, name, spark.read.parquet(folder).schema, folder)
+
+
+def analytics_refresh(spark: SparkSession, t: Tables, root: str, namespace: str = "analytics") -> DataFrame:
+    """Run the eighteen analyses and publish each as a table and a CSV file; one row per analysis.
+
+    All results of a run go to a folder of their own, which one small file then makes
+    current. Until then, and after a stop, the earlier results stay as they were.
+    """
+    number, run = versions.newest(spark, root)[0], uuid.uuid4().hex[:12]
     for name, analysis in ANALYSES.items():
-        # Computed once; the table and the CSV file are both written from it.
+        # Computed once; the table and the CSV file are both written from it, in its order.
         result = analysis(t).cache()
-        publish(spark, result, namespace, name, f"{root}/tables/{name}/run={run}")
-        stored = spark.table(f"{namespace}.{name}")
-        decimals = {f.name: (1 if f.name in ONE_DECIMAL else 2) for f in stored.schema.fields}
-        export_csv(result, f"{root}/csv/{name}/run={run}", decimals=decimals, one_file=True)
+        result.write.parquet(f"{root}/runs/{run}/tables/{name}")
+        decimals = {f.name: (1 if f.name in ONE_DECIMAL else 2) for f in result.schema.fields}
+        export_csv(result, f"{root}/runs/{run}/csv/{name}", decimals=decimals, one_file=True)
         result.unpersist()
-        counts.append(stored.agg(F.count(F.lit(1)).alias("result_rows")).select(
-            F.lit(name).alias("analysis"), "result_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    versions.publish(spark, root, number + 1, {"run": run})
+    attach(spark, root, namespace)
+    counts = [spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("result_rows")).select(
+        F.lit(name).alias("analysis"), "result_rows") for name in ANALYSES]
+    return reduce(DataFrame.union, counts)

@@ -73,10 +73,17 @@ def loaded_reviews(spark: SparkSession, target: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, target: str) -> DataFrame:
-    """Rejected records of committed loads."""
+    """Rejected records of committed loads.
+
+    Of files with the same text, whichever arrived first was read; the records name the
+    file that sorts first, so the result does not depend on the order of arrival.
+    """
     rows = _read(spark, f"{target}/rejects", REJECTS)
-    committed = history(spark, target).select("load_id").distinct()
-    return rows.join(committed, "load_id", "left_semi").drop("load_id")
+    past = history(spark, target)
+    first = past.groupBy(*landing.FINGERPRINT).agg(F.min("file_name").alias("_first"))
+    names = past.join(first, landing.FINGERPRINT).select("load_id", "file_name", "_first").distinct()
+    return rows.join(names, ["load_id", "file_name"]).select(
+        F.col("_first").alias("file_name"), *[c for c in REJECTS.fieldNames() if c not in ("file_name", "load_id")])
 
 
 def load_landed_reviews(spark: SparkSession, lines: DataFrame, target: str,
@@ -121,7 +128,8 @@ def load_landed_reviews(spark: SparkSession, lines: DataFrame, target: str,
         n_rejected.alias("records_rejected"), F.when(~skipped, F.col("_first.reason")).alias("first_error"),
         *[F.col(c).cast("long").alias(c) for c in landing.FINGERPRINT],
         F.lit(recorded_at).cast("timestamp_ntz").alias("recorded_at"), F.lit(load_id).alias("load_id"))
-    audit.write.mode("append").partitionBy("load_id").parquet(f"{target}/history")
+    # The history commits the load, so it is a single file: one short row per landed file.
+    audit.coalesce(1).write.mode("append").partitionBy("load_id").parquet(f"{target}/history")
     parsed.unpersist()
     return load_id
 
@@ -137,10 +145,3 @@ def load_history(spark: SparkSession, target: str, since: dt.datetime | None = N
 def reviews_after_load(base_reviews: DataFrame, spark: SparkSession, target: str) -> DataFrame:
     """The reviews table as stored, followed by every accepted landed record."""
     return base_reviews.unionByName(loaded_reviews(spark, target))
-
-
-def loaded_reviews_of(spark: SparkSession, target: str, load_id: str) -> DataFrame:
-    """Accepted rows of one committed load."""
-    schema = T.StructType([*REVIEWS.fields, T.StructField("load_id", T.StringType())])
-    return (_read(spark, f"{target}/reviews", schema).filter(F.col("load_id") == load_id)
-            .select(*REVIEWS.fieldNames()))

@@ -6,10 +6,11 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.model import CUSTOMERS, ORDERS, REVIEWS
-from orderflow.sources.csv_load import create_tables, load_history, load_table, loaded_rows, rejected_rows, loaded_rows, rejected_rows
+from orderflow.sources.csv_load import create_tables, load_history, load_table, loaded_rows, rejected_rows
 
 # Made-up customer export rows for the test.
 CUSTOMERS_CSV = (
@@ -90,19 +91,6 @@ def test_stopped_load_leaves_no_rows_and_is_repeated(spark):
     assert rejected_rows(spark, f"{root}/out", "customers").count() == 2
 
 
-def test_stopped_load_leaves_no_rows_and_is_repeated(spark):
-    root = tempfile.mkdtemp(prefix="csv-load-")
-    _write(f"{root}/in/customers", "customers_1.csv", CUSTOMERS_CSV)
-    _write(f"{root}/in/customers", "header_only.csv", CUSTOMERS_CSV.split("\n")[0] + "\n")
-    load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out")
-    # A load that stopped before its audit was written.
-    os.rename(f"{root}/out/load_audit", f"{root}/lost_audit")
-    stats = load_table(spark, f"{root}/in/customers", "customers", CUSTOMERS, f"{root}/out").collect()
-    assert sorted((os.path.basename(s.source_file), s.rows_parsed) for s in stats) == [("customers_1.csv", 7), ("header_only.csv", 0)]
-    assert loaded_rows(spark, f"{root}/out", "customers", CUSTOMERS).count() == 5
-    assert rejected_rows(spark, f"{root}/out", "customers").count() == 2
-
-
 def test_create_tables(spark):
     root = tempfile.mkdtemp(prefix="catalog-")
     create_tables(spark, "raw_test", {"shop_orders": ORDERS, "customers": CUSTOMERS}, f"{root}/raw")
@@ -111,21 +99,32 @@ def test_create_tables(spark):
     assert spark.table("raw_test.shop_orders").select(F.col("order_id")).columns == ["order_id"]
 
 
-def test_refresh_publishes_tables_and_csv(spark, small):
+def test_refresh_publishes_tables_and_csv(spark, small, monkeypatch):
     import glob
 
     from orderflow.plans.funnel import fulfillment_funnel
-    from orderflow.plans.refresh import analytics_refresh
+    from orderflow.plans.refresh import ANALYSES, analytics_refresh, published
 
     root = tempfile.mkdtemp(prefix="refresh-")
     counts = {r.analysis: r.result_rows for r in analytics_refresh(spark, small, root, "analytics_t").collect()}
     assert len(counts) == 18 and counts["fulfillment_funnel"] == 5
+    first = published(spark, root)
+
+    # A run that stops at its last analysis leaves the earlier results as they were.
+    def stop(t):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setitem(ANALYSES, "review_diagnosis", stop)
+    with pytest.raises(RuntimeError):
+        analytics_refresh(spark, small, root, "analytics_t")
+    monkeypatch.undo()
+    assert published(spark, root) == first and first in spark.table("analytics_t.fulfillment_funnel").inputFiles()[0]
     analytics_refresh(spark, small, root, "analytics_t")
-    assert spark.table("analytics_t.fulfillment_funnel").count() == 5
+    assert published(spark, root) != first and spark.table("analytics_t.fulfillment_funnel").count() == 5
     assert sorted(map(tuple, spark.table("analytics_t.fulfillment_funnel").collect())) == sorted(
         map(tuple, fulfillment_funnel(small).collect()))
-    files = glob.glob(f"{root}/csv/fulfillment_funnel/*/part-*")
-    assert len(files) == 2
+    files = glob.glob(f"{published(spark, root)}/csv/fulfillment_funnel/part-*")
+    assert len(files) == 1
     lines = open(files[0]).read().split("\n")
     assert lines[0] == "STEP_NUM,STEP_NAME,USERS,PCT_OF_TOTAL,STEP_CONVERSION_PCT,USERS_LOST,DROP_OFF_PCT"
     assert lines[1].startswith("1,Created,") and lines[1].endswith(",100.00,,,")
