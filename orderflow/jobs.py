@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.model import load_tables, read_table
-from orderflow.plans import approx, audit, explore, funnel, orders, primary, refresh, root_cause, segments, sellers, trends
+from orderflow.plans import (
+    approx, audit, backlog, cohorts, explore, funnel, orders, primary, refresh, review_risk, review_words, root_cause, segments, sellers, trends,
+)
 from orderflow.session import workspace
 from orderflow.sources import landing, review_load
 from orderflow.sources.export import export_csv, read_lines
@@ -92,6 +94,13 @@ freight_share_by_category = _run(sellers.freight_share_by_category)
 review_response_time = _run(root_cause.review_response_time)
 
 
+# Open orders, cohorts and words of reviews
+daily_backlog = _run(backlog.daily_backlog)
+stuck_orders = _run(backlog.stuck_orders)
+customer_cohorts = _run(cohorts.customer_cohorts)
+review_terms = _run(review_words.review_terms)
+
+
 # Jobs that write. ``target`` is the lasting folder that they keep up to date, where repeated
 # runs find what earlier ones loaded; without it, each run gets a folder of its own.
 def quality_violations(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
@@ -107,6 +116,11 @@ def build_warehouse(spark: SparkSession, path: str, target: str | None = None) -
     return Warehouse(spark, target or workspace(spark, "warehouse")).build(load_tables(spark, path))
 
 
+def negative_review_risk(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Learn what predicts a negative review, keep the model, and return the risk of the later orders."""
+    return review_risk.negative_review_risk(load_tables(spark, path), target or workspace(spark, "review-risk"))
+
+
 def _load_reviews(spark: SparkSession, path: str, target: str | None) -> str:
     target = target or workspace(spark, "review-load")
     review_load.load_landed_reviews(spark, read_table(spark, path, "landing_lines"), target)
