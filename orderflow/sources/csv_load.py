@@ -6,8 +6,9 @@ for a quote inside, no escape character in unquoted text. ``NULL``, ``null``,
 
 Files are read with Spark's CSV source using an all-text schema, so a value
 that does not fit its declared type is caught by our own checks and reported
-instead of silently becoming NULL. Tables whose text may hold line breaks are
-read in multi-line mode (one task per file); the others are split across tasks.
+instead of silently becoming NULL. Large files are split across tasks, also those
+whose quoted text holds line breaks: each task works out for its part of the file
+which lines continue a quoted field, whether or not one is open where the part begins.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.session import shared_folder
-from orderflow.sources.landing import INTEGER_PATTERN, NULL_TOKENS, parse_timestamp
+from orderflow.sources.landing import INTEGER_PATTERN, NULL_TOKENS, parse_timestamp, records
 
 CORRUPT = "_corrupt_record"
 # Tables with free text that may contain quoted line breaks.
@@ -35,20 +36,49 @@ CSV_OPTIONS = {
 # A parsed record as CSV text again.
 RECORD_OPTIONS = {k: CSV_OPTIONS[k] for k in ("sep", "quote", "escape", "nullValue", "emptyValue",
                                               "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
-# A parsed record as CSV text again.
-RECORD_OPTIONS = {k: CSV_OPTIONS[k] for k in ("sep", "quote", "escape", "nullValue", "emptyValue",
-                                              "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
-    """Raw text columns of the CSV files under ``path``, plus the source file and the raw corrupt record."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                               + [T.StructField(CORRUPT, T.StringType())])
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
-            .schema(text_schema).csv(path)
+def _text_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in (*schema.fieldNames(), CORRUPT)])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Raw text columns of the CSV files under ``path``, plus the source file and the raw corrupt record.
+
+    For files without line breaks inside quotes.
+    """
+    return (spark.read.options(**CSV_OPTIONS).schema(_text_schema(schema)).csv(path)
             .withColumn("source_file", F.col("_metadata.file_path")))
 
 
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files under ``path`` (``file_name``, ``line_number`` from 1, ``text``), without gathering a file.
+
+    Lines are numbered within each part of a file that a task reads; the parts' counts shift the numbers.
+    In a file whose first line ends with CR and LF, the CR belongs to the line break everywhere.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("text"))
+    with_cr = F.endswith("text", F.lit("\r"))
+    parts = lines.groupBy("file_name", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"), F.min_by(with_cr, "_row").alias("_cr"))
+    in_order = Window.partitionBy("file_name").orderBy("_start")
+    before = F.coalesce(F.sum("_lines").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select("file_name", "_start", (before - F.col("_first") + 1).alias("_shift"), F.first("_cr").over(in_order).alias("_cr"))
+    text = F.when(F.col("_cr"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    return lines.join(parts, ["file_name", "_start"]).select("file_name", (F.col("_row") + F.col("_shift")).alias("line_number"), text.alias("text"))
+
+
+def read_csv_records(lines: DataFrame, schema: T.StructType, block_size: int = 100_000) -> DataFrame:
+    """The same columns as ``read_csv`` for files, given as ``file_lines``, whose quoted text may hold line breaks.
+
+    Lines are joined into records in blocks of ``block_size``, so one large file is parsed by many tasks.
+    """
+    text = records(lines, block_size).filter("record_no > 1 and record != ''").select("record", F.col("file_name").alias("source_file"))
+    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true"}
+    return text.select(F.from_csv("record", F.lit(_text_schema(schema).toDDL()), options).alias("_fields"), "source_file").select("_fields.*", "source_file")
+
+
 def normalize_nulls(c: Column) -> Column:
     """NULL tokens and empty fields become NULL."""
     return F.when(~c.isin(*NULL_TOKENS), c)
@@ -99,7 +129,10 @@ def load_table(spark: SparkSession, source: str, name: str, schema: T.StructType
     # One listing decides which files this load covers, also those without rows.
     files = (spark.read.format("binaryFile").load(source).select(F.col("_metadata.file_path").alias("source_file"))
              .join(done, "source_file", "left_anti").checkpoint(eager=True))
-    raw = read_csv(spark, source, schema, multiline=name in MULTILINE_TABLES).join(files, "source_file", "left_semi")
+    if name in MULTILINE_TABLES:
+        raw = read_csv_records(file_lines(spark, source).join(files, F.col("file_name") == F.col("source_file"), "left_semi"), schema)
+    else:
+        raw = read_csv(spark, source, schema).join(files, "source_file", "left_semi")
     parsed = coerce(raw, schema).checkpoint(eager=True)
 
     def append(rows: DataFrame, folder: str) -> None:

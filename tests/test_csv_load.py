@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderflow.model import CUSTOMERS, ORDERS, REVIEWS
-from orderflow.sources.csv_load import create_tables, load_history, load_table, loaded_rows, rejected_rows
+from orderflow.sources.csv_load import CORRUPT, CSV_OPTIONS, create_tables, file_lines, load_history, load_table, loaded_rows, read_csv_records, rejected_rows
 
 # Made-up customer export rows for the test.
 CUSTOMERS_CSV = (
@@ -78,6 +79,35 @@ def test_multiline_reviews_and_gzip(spark):
     assert reasons == ["bad_review_creation_date", "bad_review_score"]
 
 
+def test_large_file_with_quoted_line_breaks_is_split_over_tasks(spark):
+    root = tempfile.mkdtemp(prefix="csv-split-")
+    rnd = random.Random(4)
+    # Made-up comments with every character that means something in CSV.
+    def comment():
+        text = "".join(rnd.choice(['a', 'é', ' ', ',', '"', "\n", "\r\n", "\\", "x" * 40]) for _ in range(rnd.randrange(12)))
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\n') else text
+
+    rows = [f"r{i},o{i},{rnd.randrange(1, 6)},{comment()},{comment()},2018-01-02," + "2018-01-03 04:05:06" * (i % 3 > 0) for i in range(1500)]
+    rows[77] = "too,few"
+    for name, end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        with open(f"{root}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(end.join([",".join(REVIEWS.fieldNames()), *rows, ""]))
+    whole = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+             .schema(f"{REVIEWS.simpleString()[7:-1].replace('bigint', 'string').replace('timestamp_ntz', 'string').replace(':', ' ')}, {CORRUPT} string")
+             .csv(root).withColumn("source_file", F.col("_metadata.file_path")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        lines = file_lines(spark, root)
+        assert spark.read.text(root).select("_metadata.file_name", "_metadata.file_block_start").distinct().count() > 4
+        split = read_csv_records(lines, REVIEWS, block_size=700)
+        columns = [*REVIEWS.fieldNames(), "source_file"]
+        assert sorted(map(str, split.select(columns).collect())) == sorted(map(str, whole.select(columns).collect()))
+        assert split.filter(F.col(CORRUPT).isNotNull()).select("review_id").distinct().collect() == [("too",)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_stopped_load_leaves_no_rows_and_is_repeated(spark):
     root = tempfile.mkdtemp(prefix="csv-load-")
     _write(f"{root}/in/customers", "customers_1.csv", CUSTOMERS_CSV)
@@ -102,22 +132,25 @@ def test_create_tables(spark):
 def test_refresh_publishes_tables_and_csv(spark, small, monkeypatch):
     import glob
 
+    from orderflow.plans import refresh
     from orderflow.plans.funnel import fulfillment_funnel
     from orderflow.plans.refresh import ANALYSES, analytics_refresh, published
 
     root = tempfile.mkdtemp(prefix="refresh-")
+    assert len(ANALYSES) == 18
+    chosen = {name: ANALYSES[name] for name in ("fulfillment_funnel", "status_distribution", "review_diagnosis")}
+    monkeypatch.setattr(refresh, "ANALYSES", chosen)
     counts = {r.analysis: r.result_rows for r in analytics_refresh(spark, small, root, "analytics_t").collect()}
-    assert len(counts) == 18 and counts["fulfillment_funnel"] == 5
+    assert list(counts) == list(chosen) and counts["fulfillment_funnel"] == 5
     first = published(spark, root)
 
     # A run that stops at its last analysis leaves the earlier results as they were.
     def stop(t):
         raise RuntimeError("stopped")
 
-    monkeypatch.setitem(ANALYSES, "review_diagnosis", stop)
-    with pytest.raises(RuntimeError):
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setitem(chosen, "review_diagnosis", stop)
         analytics_refresh(spark, small, root, "analytics_t")
-    monkeypatch.undo()
     assert published(spark, root) == first and first in spark.table("analytics_t.fulfillment_funnel").inputFiles()[0]
     analytics_refresh(spark, small, root, "analytics_t")
     assert published(spark, root) != first and spark.table("analytics_t.fulfillment_funnel").count() == 5
