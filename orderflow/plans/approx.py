@@ -1,18 +1,18 @@
 """Approximate analyses: distinct customers per month, delivery-day quantiles, top sellers.
 
 They trade exactness for bounded memory and a single pass: HyperLogLog++
-for distinct counts, Spark's percentile sketch for quantiles and Misra-Gries
-summaries for heavy hitters.
+for distinct counts, and Spark's sketches for quantiles and frequent items.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.model import Tables
 from orderflow.operators import outcomes as o
-from orderflow.operators.sketches import heavy_hitters
 from orderflow.operators.trends import month_of
 
 
@@ -46,8 +46,14 @@ def approx_delivery_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
 
 
 def approx_top_sellers(t: Tables, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Sellers holding a large share of sold items, found in one pass with bounded memory per task."""
-    err = min(error, share / 10)
-    return (heavy_hitters(t.order_items, "seller_id", share, err)
-            .select(F.col("key").alias("seller_id"), F.col("est_count").alias("est_item_rows"), "est_share")
-            .orderBy(F.col("est_item_rows").desc(), "seller_id"))
+    """Sellers holding at least about ``share`` of all sold items, found in one pass with bounded memory per task.
+
+    Estimates are never below the true count and at most ``error`` of all rows above it.
+    Spark's sketch of frequent items errs by at most 3.5 rows in as many as it has places.
+    """
+    most, places = ceil(1 / share), ceil(3.5 / min(error, share / 10))
+    found = t.order_items.agg(F.count(F.lit(1)).alias("_rows"),
+                              F.call_function("approx_top_k", F.col("seller_id"), F.lit(2 * most), F.lit(places)).alias("_top"))
+    return (found.select("_rows", F.inline("_top"))
+            .select(F.col("item").alias("seller_id"), F.col("count").cast("double").alias("est_item_rows"), (F.col("count") / F.col("_rows")).alias("est_share"))
+            .filter(F.col("est_share") >= share).orderBy(F.col("est_item_rows").desc(), "seller_id"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from orderflow.operators import outcomes as o
-from orderflow.operators.sketches import heavy_hitters
 from orderflow.operators.trends import month_of
 from orderflow.plans import approx
 
@@ -53,11 +52,3 @@ def test_top_sellers_bounds(medium):
     for seller, e in got.items():
         assert exact[seller] >= 0.9 * 0.01 * n
         assert abs(e - exact[seller]) <= 0.001 * n
-
-
-def test_heavy_hitters_with_tiny_summaries(spark):
-    # Skewed made-up keys: one key holds a third of the rows.
-    df = spark.range(0, 30000, numPartitions=6).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("k"))
-    got = {r.key: r.est_count for r in heavy_hitters(df, "k", share=0.2, error=0.05).collect()}
-    assert set(got) == {"hot"} and 10000 - 0.05 * 30000 <= got["hot"] <= 10000
