@@ -177,6 +177,20 @@ def _rarest(sets: DataFrame, how: Similarity) -> DataFrame:
     return sets.mapInPandas(head, "shingle bigint, place int, id bigint, component bigint, size int")
 
 
+def _fitting_places(rare: DataFrame, how: Similarity) -> DataFrame:
+    """Per shingle, the sizes and places of two rows whose sets can be similar if it is the first that they share.
+
+    Pages of one template agree in size and place, so those that differ too much have no
+    fitting place, and drop out before any two of them are paired.
+    """
+    spots = rare.select("shingle", "size", "place").distinct()
+    one, other = spots.alias("one"), spots.alias("other")
+    common = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    return saved(one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
+                          & ((100 + how.percent) * common >= how.percent * (F.col("one.size") + F.col("other.size")))).select(
+        "one.*", F.col("other.size").alias("other_size"), F.col("other.place").alias("other_place")), "fitting-places")
+
+
 def _across_components(members: DataFrame, docs: DataFrame, links: DataFrame, how: Similarity) -> DataFrame:
     """Pairs ``a, b`` that may be similar, of documents in band groups that ``links`` leave in several components.
 
@@ -197,10 +211,9 @@ def _across_components(members: DataFrame, docs: DataFrame, links: DataFrame, ho
                .filter("components > 1").select("shingle", "largest"))
     rare = saved(rare.join(largest, "shingle"), "shared-shingles")
     # Of two documents in different components, at least one is outside the largest.
-    one, other = rare.filter("component != largest").alias("one"), rare.alias("other")
-    common = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
-    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.component") != F.col("other.component"))
-                    & ((100 + how.percent) * common >= how.percent * (F.col("one.size") + F.col("other.size")))).select(
+    one, other = rare.filter("component != largest").join(_fitting_places(rare, how), ["shingle", "size", "place"]).alias("one"), rare.alias("other")
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.other_size") == F.col("other.size"))
+                    & (F.col("one.other_place") == F.col("other.place")) & (F.col("one.component") != F.col("other.component"))).select(
         F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
 
 
