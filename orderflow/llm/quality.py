@@ -100,7 +100,8 @@ def votes(m: Column) -> dict[str, Column]:
         "repeated_lines": bad_if((m["n_dup_lines"] >= 3) & (100 * m["n_dup_lines"] >= 30 * m["n_lines"])),
         "capitals": bad_if(100 * m["n_shouted"] >= 25 * n),
         "word_length": bad_if((m["word_chars"] < 2 * n) | (m["word_chars"] > 15 * n)),
-        "vocabulary": bad_if((100 * m["n_distinct"] <= 15 * n) & (n <= 2000)),
+        # The vocabulary of a text grows with about the square root of its length.
+        "vocabulary": bad_if(100 * m["n_distinct"] <= F.least(15 * n, 670 * F.sqrt(n))),
     }
 
 
