@@ -143,6 +143,13 @@ def revealing_terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataF
         one_of(F.collect_set(F.when(strong, F.col("term")))).alias("strong")), "revealing-terms")
 
 
+def _packed(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``doc_id``, ``text`` and ``others`` with all other columns, so their names can't clash; and how to get ``docs`` back."""
+    names = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names))).alias("others"))
+    return packed, [F.col(c) if c not in names else F.col("others")[f"c{names.index(c)}"].alias(c) for c in docs.columns]
+
+
 def sanitised_spans(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
     """Each row of ``docs`` (all columns) with ``private``: the spans to sanitise per kind.
 
@@ -150,20 +157,20 @@ def sanitised_spans(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFram
     empty texts have no spans. Rows alike in ``doc_id`` share their revealing words, and
     rows without one have none. A column named ``private`` is replaced.
     """
-    docs = docs.drop("private")
+    docs, columns = _packed(docs.drop("private"))
     found = saved(docs.select("doc_id", personal_data(F.col("text"), how.reach).alias("found")).select("doc_id", "found.*")
                   .filter(F.size(F.flatten(F.array(*PATTERNS))) > 0), "personal-data")
     terms = revealing_terms(docs, found, how).select(F.col("doc_id").alias("revealed id"), F.struct("weak", "strong").alias("revealed"))
     words = lambda pattern: F.when(pattern.isNotNull(), matches(F.col("text"), pattern)).otherwise(NO_SPANS())
     return docs.join(terms, F.col("doc_id") == F.col("revealed id"), "left").withColumn("base", personal_data(F.col("text"))).select(
-        *(docs[c] for c in docs.columns), F.struct(*(F.col(f"base.{kind}") for kind in PATTERNS), words(F.col("revealed.weak")).alias("generalised"),
+        *columns, F.struct(*(F.col(f"base.{kind}") for kind in PATTERNS), words(F.col("revealed.weak")).alias("generalised"),
                                                    words(F.col("revealed.strong")).alias("removed")).alias("private"))
 
 
 def sanitise(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
     """The rows and columns of ``docs``, with a placeholder such as ``<email>`` for each private span of ``text``
     and nothing for removed words. Overlapping spans become one."""
-    columns = docs.columns
+    packed, columns = _packed(docs)
 
     def labelled(kind: str) -> Column:
         label = F.lit({"removed": "", "generalised": "<name>"}.get(kind, f"<{kind}>")).alias("label")
@@ -181,7 +188,7 @@ def sanitise(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
             F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
 
     text = F.when(F.size("spans") > 0, rebuilt(F.col("spans"))).otherwise(F.col("text"))
-    marked = sanitised_spans(docs, how).withColumn("spans", spans)
+    marked = sanitised_spans(packed, how).withColumn("spans", spans)
     return marked.withColumn("text", text).select(*columns)
 
 
