@@ -44,6 +44,7 @@ class Match:
     block_items: int = 4
     passage_words: int = 32
     slice_words: int = 100_000
+    slice_cells: int = 8_000_000
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -113,23 +114,44 @@ class LengthClass:
                                      "answer": shares[1], "start": start}
 
 
+class WordRarity:
+    """How rare words are among all items, and the items' mean length in words."""
+
+    def __init__(self) -> None:
+        self.spread: Counter[bytes] = Counter()
+        self.items = self.words = 0
+
+    def add(self, items: pd.DataFrame) -> None:
+        for words in filter(None, map(_words, items["text"])):
+            self.spread.update(set(words))
+            self.items += 1
+            self.words += len(words)
+
+    @property
+    def mean_length(self) -> float:
+        return self.words / max(1, self.items)
+
+    def of(self, word: bytes) -> float:
+        return np.log(1 + (self.items - self.spread[word] + 0.5) / (self.spread[word] + 0.5))
+
+
 class ItemIndex:
-    """Inverted index over test items (``item_id``, ``text``). Items without a word are never found."""
+    """Inverted index over test items (``item_id``, ``text``). Items without a word are never found.
 
-    def __init__(self, items: pd.DataFrame, how: Match) -> None:
+    Weights come from the ``rarity`` of words in the whole test set, of which ``items`` may be a part.
+    """
+
+    def __init__(self, items: pd.DataFrame, rarity: WordRarity, how: Match) -> None:
         self.how, texts = how, [_words(text) for text in items["text"]]
         use = [k for k, words in enumerate(texts) if words]
         ids, texts = items["item_id"].to_numpy()[use], [texts[k] for k in use]
         parts = [self._question_and_answer(items["text"].iloc[k]) for k in use]
         counts = [Counter(words) for words in texts]
-        spread = Counter(w for c in counts for w in c)
-        self.terms = {w: k for k, w in enumerate(spread)}
-        rarity = {w: np.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in spread.items()}
-        mean = sum(map(len, texts)) / max(1, len(texts))
+        self.terms = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(counts)))}
         weights: list[dict[int, float]] = []
         for words, found in zip(texts, counts):
-            slow = how.saturation * (1 - how.length_share + how.length_share * len(words) / mean)
-            weight = {self.terms[w]: rarity[w] * n * (how.saturation + 1) / (n + slow) for w, n in found.items()}
+            slow = how.saturation * (1 - how.length_share + how.length_share * len(words) / rarity.mean_length)
+            weight = {self.terms[w]: rarity.of(w) * n * (how.saturation + 1) / (n + slow) for w, n in found.items()}
             total = sum(weight.values())
             weights.append({w: x / total for w, x in weight.items()})
         classes: dict[int, list[int]] = {}
@@ -140,6 +162,9 @@ class ItemIndex:
             classes.setdefault(half, []).append(item)
         self.classes = [LengthClass(half, ids[use], [weights[k] for k in use], [parts[k] for k in use], self.terms, how)
                         for half, use in sorted(classes.items())]
+        # A slice of the texts has a number for each of its passages and blocks of items.
+        blocks = max((c.blocks for c in self.classes), default=1)
+        self.slice_words = min(how.slice_words, how.slice_cells * how.passage_words // blocks)
 
     @staticmethod
     def _question_and_answer(text: str) -> tuple[int, set, set]:
@@ -157,7 +182,7 @@ class ItemIndex:
         for number, text in enumerate(texts, 1):
             part.append(_words(text))
             size += len(part[-1])
-            if size >= self.how.slice_words or number == len(texts):
+            if size >= self.slice_words or number == len(texts):
                 terms = [np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words)) for words in part]
                 for k, match in chain.from_iterable(c.search(part, terms) for c in self.classes):
                     best = found[first + k].setdefault(match["item_id"], match)
@@ -171,14 +196,22 @@ def leak_finders(items: DataFrame, how: Match = Match(), part_items: int = 50_00
     """Functions from a text column to its matches with ``items`` (``item_id``, ``text``).
 
     There is one per about ``part_items`` items, so the index sent to the executors is
-    bounded for a test set of any size; each serves one pass over the texts.
+    bounded for a test set of any size; each serves one pass over the texts. Scores
+    don't depend on the number of parts.
     """
     parts = 1 + items.count() // part_items
 
-    def finder(part: int) -> Callable[[Column | str], Column]:
-        own = items.select("item_id", "text").filter(
+    def own(part: int) -> pd.DataFrame:
+        chosen = items.select("item_id", "text").filter(
             F.col("item_id").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(parts)) == part))
-        index = items.sparkSession.sparkContext.broadcast(ItemIndex(own.distinct().orderBy("item_id", "text").toPandas(), how))
+        return chosen.distinct().orderBy("item_id", "text").toPandas()
+
+    rarity = WordRarity()
+    for part in range(parts):
+        rarity.add(own(part))
+
+    def finder(part: int) -> Callable[[Column | str], Column]:
+        index = items.sparkSession.sparkContext.broadcast(ItemIndex(own(part), rarity, how))
         return F.pandas_udf(lambda texts: pd.Series(index.value.find(texts), dtype=object), FOUND)
 
     return [finder(part) for part in range(parts)]
