@@ -10,11 +10,13 @@ The counts are as large as the corpus, so no machine ever holds them. Texts are
 encoded into blocks of whole documents. A block sends each range of 64-bit word
 and pair hashes the distinct ones it has, with their counts; the task of that
 range adds them up and answers each block. Frequent words are thus counted within
-blocks before anything is shuffled.
+blocks before anything is shuffled. In a large corpus, groups of blocks are added
+up first.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -32,6 +34,8 @@ START, END = np.uint64(1), np.uint64(2)
 BLOCK_TOKENS = 1 << 19
 # Hashes of one range that a task adds up, about.
 RANGE_TOKENS = 1 << 21
+# Pieces that a block is cut into at most; a larger corpus is added up in more levels.
+FAN = 256
 STEPS = 4  # histogram cells per doubling of a probability
 
 
@@ -97,38 +101,83 @@ class _Block:
         return np.add.reduceat(values, np.concatenate([[0], self.ends[:-1]]))
 
 
-def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
-    """Each block's distinct hashes and their counts, cut into ``ranges`` ranges of the hash."""
-    edges = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+def _pieces(holder: int, ranges: int, part: range, counted: dict, kind: type) -> pd.DataFrame:
+    """Sorted hashes of ``holder`` with their counts, one row for each range in ``part`` of all ``ranges`` of the hash."""
+    edges = np.array([(k << 64) // ranges for k in part[1:]], np.uint64)
+    columns = {"block": holder, "range": part}
+    for name, (keys, counts) in counted.items():
+        at = np.searchsorted(keys, edges)
+        columns[name] = [piece.tobytes() for piece in np.split(keys, at)]
+        columns[f"{name}_n"] = [_bytes(piece, kind) for piece in np.split(counts, at)]
+    return pd.DataFrame(columns)
 
+
+REQUEST = "block bigint, range int, word binary, word_n binary, pair binary, pair_n binary"
+ANSWER = "block bigint, range int, word_n binary, pair_n binary, distinct bigint"
+
+
+def _requests(blocks: DataFrame, fan: int) -> DataFrame:
+    """Each block's distinct hashes and their counts, cut into ``fan`` ranges of the hash."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 block = _Block(row)
-                columns = {"block": row.block, "range": range(ranges)}
-                for name, keys, counts in zip(("word", "pair"), (block.words, block.pairs), block.counts()):
-                    at = np.searchsorted(keys, edges)
-                    columns[name] = [part.tobytes() for part in np.split(keys, at)]
-                    columns[f"{name}_n"] = [_bytes(part, np.uint32) for part in np.split(counts, at)]
-                yield pd.DataFrame(columns)
+                words, pairs = block.counts()
+                yield _pieces(row.block, fan, range(fan), {"word": (block.words, words), "pair": (block.pairs, pairs)}, np.uint32)
+
+    return blocks.select("block", "doc_id", "learn", "sizes", "words", "tokens").mapInPandas(run, REQUEST)
+
+
+class _Sums:
+    """The distinct hashes of many pieces, with their summed counts."""
+
+    def __init__(self, keys: pd.Series, counts: pd.Series, kind: type) -> None:
+        self.sizes = keys.map(len).to_numpy() // 8
+        self.keys, self.place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
+        # Whole numbers below 2 ** 53 are exact as doubles.
+        self.counts = np.bincount(self.place, np.frombuffer(b"".join(counts), kind), len(self.keys)).astype(np.uint64)
+
+    def per_piece(self, totals: np.ndarray) -> list[bytes]:
+        """``totals`` of the distinct hashes, in the shape of the pieces."""
+        return [piece.tobytes() for piece in np.split(totals[self.place], np.cumsum(self.sizes)[:-1])]
+
+
+def _answers(requests: DataFrame, holders: int, fan: int, level: int, levels: int) -> DataFrame:
+    """The corpus-wide counts of the hashes in ``requests``, which come from ``holders`` blocks cut into fan ** level ranges.
+
+    On the last level, one task adds up a range for all blocks. Before it, a task adds up a range for one
+    group of blocks, cuts it into ``fan`` finer ranges and asks the next level as if the group were a block. Every
+    block and group thus sends ``fan`` pieces, however many ranges there are, so the pieces grow with the
+    corpus and not with its square.
+    """
+    kind = np.uint32 if level == 1 else np.uint64
+    sums = lambda group: [_Sums(group[name], group[f"{name}_n"], kind) for name in ("word", "pair")]
 
-    return blocks.select("block", "doc_id", "learn", "sizes", "words", "tokens").mapInPandas(
-        run, "block bigint, range int, word binary, word_n binary, pair binary, pair_n binary")
+    def answer(group: pd.DataFrame) -> pd.DataFrame:
+        words, pairs = sums(group)
+        return pd.DataFrame({"block": group["block"], "range": group["range"], "word_n": words.per_piece(words.counts),
+                             "pair_n": pairs.per_piece(pairs.counts), "distinct": int(((words.counts > 0) & (words.keys != START)).sum())})
 
+    if level == levels:
+        return saved(requests.groupBy("range").applyInPandas(answer, ANSWER), "corpus-counts")
 
-def _totals(keys: pd.Series, counts: pd.Series) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The summed count of every key, in the shape of ``keys``; and the distinct keys with their sums."""
-    sizes = keys.map(len).to_numpy() // 8
-    distinct, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-    sums = np.bincount(place, np.frombuffer(b"".join(counts), np.uint32), len(distinct)).astype(np.uint64)
-    return [part.tobytes() for part in np.split(sums[place], np.cumsum(sizes)[:-1])], distinct, sums
+    def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        finer = range(key[1] * fan, (key[1] + 1) * fan)
+        return _pieces(key[0], fan ** (level + 1), finer, {
+            name: (found.keys, found.counts) for name, found in zip(("word", "pair"), sums(group))}, np.uint64)
 
+    def spread(group: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
+        above = above.sort_values("range")
+        words, pairs = (found.per_piece(np.frombuffer(b"".join(above[name]), np.uint64))
+                        for name, found in zip(("word_n", "pair_n"), sums(group)))
+        return pd.DataFrame({"block": group["block"], "range": group["range"], "word_n": words, "pair_n": pairs,
+                             "distinct": int(above["distinct"].sum())})
 
-def _answer(group: pd.DataFrame) -> pd.DataFrame:
-    words, distinct, sums = _totals(group["word"], group["word_n"])
-    pairs, _, _ = _totals(group["pair"], group["pair_n"])
-    return pd.DataFrame({"block": group["block"], "range": group["range"], "word_n": words, "pair_n": pairs,
-                         "distinct": int(((sums > 0) & (distinct != START)).sum())})
+    groups = math.ceil(holders ** ((levels - level) / (levels - level + 1)))
+    grouped = saved(requests, "block-counts").withColumn("group", F.pmod(F.xxhash64("block"), F.lit(groups)))
+    merged = grouped.groupBy("group", "range").applyInPandas(merge, REQUEST)
+    above = _answers(merged, groups, fan, level + 1, levels).withColumn("coarse", F.floor(F.col("range") / fan).cast("int"))
+    return saved(grouped.groupBy("group", "range").cogroup(above.groupBy("block", "coarse")).applyInPandas(spread, ANSWER), "corpus-counts")
 
 
 @dataclass(frozen=True)
@@ -158,10 +207,11 @@ class Counts:
 def count(docs: DataFrame) -> Counts:
     """Encode ``docs`` (``doc_id, text, learn``) and count the words and pairs of those with ``learn``."""
     blocks = saved(encode(docs), "text-blocks")
-    sums = blocks.agg(F.sum("n_learned").alias("learned"), F.sum(F.length("tokens") / 4).alias("all")).first()
+    sums = blocks.agg(F.sum("n_learned").alias("learned"), F.sum(F.length("tokens") / 4).alias("all"), F.count(F.lit(1)).alias("blocks")).first()
     ranges = 1 + int(sums["all"] or 0) // RANGE_TOKENS
-    answers = saved(_requests(blocks, ranges).groupBy("range").applyInPandas(
-        _answer, "block bigint, range int, word_n binary, pair_n binary, distinct bigint"), "corpus-counts")
+    levels = next(n for n in range(1, 65) if FAN ** n >= ranges)
+    fan = next(n for n in range(1, FAN + 1) if n ** levels >= ranges)
+    answers = _answers(_requests(blocks, fan), sums["blocks"], fan, 1, levels)
     distinct = answers.groupBy("range").agg(F.max("distinct").alias("n")).agg(F.sum("n")).first()[0]
     return Counts(blocks, answers, sums["learned"] or 0, distinct or 0)
 
