@@ -15,6 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of several columns. Hashing skips NULLs, so each column also says whether it is one."""
+    return F.xxhash64(F.lit(0), *(cell for c in columns for cell in (F.col(c), F.col(c).isNull())))
+
+
+def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the distinct rows of ``df``.
+
+    Rows differ if any column does; those not asked for, such as long comments, are
+    compared by their hash, so they are not shuffled.
+    """
+    return df.select(*columns, row_hash([c for c in df.columns if c not in columns]).alias("_others")).distinct().select(*columns)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep, per value of ``keys``, the first row by ``order``.
 

@@ -11,6 +11,7 @@ from orderflow.functions import pct
 from orderflow.functions.sqltext import pct_sql
 from orderflow.model import KEY_COLUMNS, TABLE_SCHEMAS, Tables
 from orderflow.operators import outcomes as o
+from orderflow.operators.picks import row_hash
 
 
 def order_rules():
@@ -122,7 +123,8 @@ UNION ALL SELECT 'orphan_review', review_id, count(*) FROM reviews
 def _duplicates_of(name: str, df: DataFrame) -> DataFrame:
     """rows, distinct rows and keys held by several distinct rows, for one table."""
     keys = KEY_COLUMNS[name]
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    others = row_hash([c for c in df.columns if c not in keys])
+    distinct_rows = df.groupBy(*keys, others.alias("_others")).agg(F.count(F.lit(1)).alias("_n"))
     per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"),
                                                 F.sum("_n").alias("_rows"))
     return per_key.agg(
@@ -199,11 +201,13 @@ def column_null_profile(t: Tables) -> DataFrame:
     Each row is turned into (table, column, value as text) cells by ``inline``;
     one group-by on (table, column, value) then dedupes values with map-side
     partial aggregation, so frequent values are collapsed before the shuffle.
+    Long texts take part as their MD5 digest.
     """
+    short = lambda value: F.when(F.length(value) > 32, F.md5(value)).otherwise(value)
     cells = []
     for name, df in t.by_name().items():
         arr = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                                 F.col(c).cast("string").alias("value")) for c in df.columns])
+                                 short(F.col(c).cast("string")).alias("value")) for c in df.columns])
         cells.append(df.select(F.inline(arr)))
     per_value = (_union_all(cells).groupBy("table_name", "column_name", "value")
                  .agg(F.count(F.lit(1)).alias("_n")))

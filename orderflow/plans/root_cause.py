@@ -9,7 +9,7 @@ from orderflow.functions import hours_between, pct
 from orderflow.functions.sqltext import days_sql, hours_sql, mean_sql, pct_sql
 from orderflow.model import Tables
 from orderflow.operators import outcomes as o
-from orderflow.operators.picks import first_item, latest_review, one_row_per_order
+from orderflow.operators.picks import distinct_rows, first_item, latest_review, one_row_per_order
 from orderflow.plans.primary import primary_item_per_order
 
 N = "count(*)"
@@ -147,7 +147,7 @@ def review_response_time(t: Tables) -> DataFrame:
     Distinct review rows count once; reviews without an answer time are
     counted as unanswered and left out of the durations.
     """
-    reviews = t.reviews.distinct()
+    reviews = distinct_rows(t.reviews, "review_score", "review_creation_date", "review_answer_timestamp")
     hours = hours_between("review_creation_date", "review_answer_timestamp")
     return (reviews.groupBy("review_score")
             .agg(_n().alias("reviews"), F.count_if(F.col("review_answer_timestamp").isNull()).alias("unanswered"),

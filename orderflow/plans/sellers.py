@@ -9,7 +9,7 @@ from orderflow.functions import cents, cents_to_amount, days_between, pct, round
 from orderflow.functions.sqltext import cents_sql, days_sql, pct_sql, round_ratio_sql
 from orderflow.model import Tables
 from orderflow.operators import outcomes as o
-from orderflow.operators.picks import one_row_per_order
+from orderflow.operators.picks import distinct_rows, one_row_per_order
 from orderflow.operators.trends import month_of
 from orderflow.plans.primary import items_with_category
 
@@ -74,7 +74,7 @@ def seller_performance(t: Tables) -> DataFrame:
         F.count_if(F.col("_on_time")).alias("_on_time"),
         F.sum("_late").cast("long").alias("late_handover_items"),
     )
-    reviews = t.reviews.distinct().select("order_id", "review_score")
+    reviews = distinct_rows(t.reviews, "order_id", "review_score")
     scores = (per_order.select("seller_id", "order_id").join(reviews, "order_id", "inner").groupBy("seller_id")
               .agg(round_ratio(F.sum("review_score"), F.count("review_score"), 2).alias("avg_review_score")))
     return (per_seller.join(scores, "seller_id", "left")

@@ -1,17 +1,15 @@
 """Load landed review files into a reviews table, exactly once per file.
 
-Layout under ``target``:
-
-- ``reviews/load_id=.../``: accepted rows of each load (Parquet);
-- ``rejects/load_id=.../``: rejected records with file, first line and reason;
-- ``history/load_id=.../``: one audit row per file seen by the load, with its
-  status, counts and text fingerprint.
-
-A load writes its rows and rejects first and its history last; the history
-is the commit record. Readers only see rows of loads that have history, so a
-load stopped part-way leaves nothing visible, and a rerun loads those files
-again under a new load id. Files already in the history are not read again,
-and a file whose text matches a file already loaded is recorded as skipped.
+Under ``target``, each load has a folder in ``reviews/`` (accepted rows), ``rejects/``
+(rejected records with file, first line and reason) and ``history/`` (one audit row per
+file seen, with its status, counts and text fingerprint). ``versions/`` names the loads that
+count (see :mod:`orderflow.sources.versions`). A load is named there last, so one stopped
+part-way leaves nothing visible, and a rerun loads those files again. Files in the history
+are not read again, and a file whose text matches a file already loaded is recorded as skipped.
+
+A load that runs every few minutes leaves many small files. So the newest ``MERGED_LOADS``
+loads are merged into one, that many merged ones again, and so on: readers open few
+folders however many loads there were, and a row is rewritten once per step.
 """
 
 from __future__ import annotations
@@ -25,8 +23,10 @@ from pyspark.sql import types as T
 
 from orderflow.model import REVIEWS
 from orderflow.session import shared_folder
-from orderflow.sources import landing
+from orderflow.sources import landing, versions
 
+MERGED_LOADS = 20
+ROWS_PER_FILE = 1_000_000
 HISTORY = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -49,27 +49,42 @@ REJECTS = T.StructType([
 ])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A partitioned Parquet folder, or an empty frame of ``schema`` if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the folder does not exist before the first load
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+FOLDERS = {"reviews": REVIEWS, "rejects": REJECTS, "history": HISTORY}
+
+
+def _loads(spark: SparkSession, target: str) -> tuple[int, list[list]]:
+    """Number of the newest version, and its loads as name and how often they were merged."""
+    number, current = versions.newest(spark, target)
+    return number, current.get("loads", [])
+
+
+def _read(spark: SparkSession, target: str, folder: str, loads: list[list]) -> DataFrame:
+    """The rows of ``loads``. Later loads don't touch this DataFrame."""
+    if not loads:
+        return spark.createDataFrame([], FOLDERS[folder])
+    return spark.read.schema(FOLDERS[folder]).parquet(*(f"{target}/{folder}/{name}" for name, _ in loads))
 
 
 def history(spark: SparkSession, target: str) -> DataFrame:
     """All committed audit rows."""
-    return _read(spark, f"{target}/history", HISTORY)
+    return _read(spark, target, "history", _loads(spark, target)[1])
 
 
 def loaded_reviews(spark: SparkSession, target: str) -> DataFrame:
     """Accepted rows of committed loads, with the reviews columns."""
-    schema = T.StructType([*REVIEWS.fields, T.StructField("load_id", T.StringType())])
-    rows = _read(spark, f"{target}/reviews", schema)
-    committed = history(spark, target).select("load_id").distinct()
-    return rows.join(committed, "load_id", "left_semi").select(*REVIEWS.fieldNames())
+    return _read(spark, target, "reviews", _loads(spark, target)[1])
+
+
+def merge_loads(spark: SparkSession, target: str, many: int) -> None:
+    """Merge the newest ``many`` loads while they were merged equally often; no row changes."""
+    number, loads = _loads(spark, target)
+    while len(loads) >= many and len({times for _, times in loads[-many:]}) == 1:
+        name, small = uuid.uuid4().hex, loads[-many:]
+        for folder in FOLDERS:
+            rows = _read(spark, target, folder, small)
+            rows.repartition(1 + rows.count() // ROWS_PER_FILE).write.parquet(f"{target}/{folder}/{name}")
+        number, loads = number + 1, loads[:-many] + [[name, small[0][1] + 1]]
+        versions.publish(spark, target, number, {"loads": loads})
 
 
 def quarantined(spark: SparkSession, target: str) -> DataFrame:
@@ -78,8 +93,8 @@ def quarantined(spark: SparkSession, target: str) -> DataFrame:
     Of files with the same text, whichever arrived first was read; the records name the
     file that sorts first, so the result does not depend on the order of arrival.
     """
-    rows = _read(spark, f"{target}/rejects", REJECTS)
-    past = history(spark, target)
+    loads = _loads(spark, target)[1]
+    rows, past = (_read(spark, target, folder, loads) for folder in ("rejects", "history"))
     first = past.groupBy(*landing.FINGERPRINT).agg(F.min("file_name").alias("_first"))
     names = past.join(first, landing.FINGERPRINT).select("load_id", "file_name", "_first").distinct()
     return rows.join(names, ["load_id", "file_name"]).select(
@@ -88,28 +103,29 @@ def quarantined(spark: SparkSession, target: str) -> DataFrame:
 
 def load_landed_reviews(spark: SparkSession, lines: DataFrame, target: str,
                         table: str = landing.DEFAULT_TABLE, now: dt.datetime | None = None,
-                        block_size: int = 100_000) -> str:
-    """Load the files of ``lines`` not loaded before; return the new load id."""
+                        block_size: int = 100_000, merged_loads: int = MERGED_LOADS) -> str:
+    """Load the files of ``lines`` not loaded before; return the new load id.
+
+    There is one load at a time; of two at once, the second to finish fails and leaves nothing.
+    """
     load_id = uuid.uuid4().hex
+    number, loads = _loads(spark, target)
     recorded_at = now or dt.datetime.now()
     text = landing.normalized_lines(landing.select_files(lines, table))
     fp = landing.file_fingerprints(text).join(landing.resends(text), "file_name")
-    past = history(spark, target)
+    past = _read(spark, target, "history", loads)
     new = fp.join(past.select("file_name"), "file_name", "left_anti")
     loaded_fp = past.filter(F.col("status") != "SKIPPED").select(*landing.FINGERPRINT).distinct()
     seen = loaded_fp.withColumn("_seen", F.lit(True))
     files = new.join(seen, landing.FINGERPRINT, "left").withColumn(
         "_skip", F.col("resend_of").isNotNull() | F.col("_seen").isNotNull())
-    # Materialized so that the choice of files cannot change when the history,
-    # which this load appends to, is read again during recomputation.
+    # The fingerprints read every line, and several steps below need them.
     shared_folder(spark)
     files = files.checkpoint(eager=True)
     to_read = files.filter(~F.col("_skip")).select("file_name")
     parsed = landing.parse_text_lines(text.join(to_read, "file_name", "left_semi"), block_size).cache()
-    (landing.accepted_reviews(parsed).withColumn("load_id", F.lit(load_id))
-     .write.mode("append").partitionBy("load_id").parquet(f"{target}/reviews"))
-    (landing.rejected_records(parsed).withColumn("load_id", F.lit(load_id))
-     .write.mode("append").partitionBy("load_id").parquet(f"{target}/rejects"))
+    landing.accepted_reviews(parsed).write.parquet(f"{target}/reviews/{load_id}")
+    landing.rejected_records(parsed).withColumn("load_id", F.lit(load_id)).write.parquet(f"{target}/rejects/{load_id}")
     per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records_parsed"),
         F.count_if(F.col("reason").isNull()).alias("records_loaded"),
@@ -128,9 +144,10 @@ def load_landed_reviews(spark: SparkSession, lines: DataFrame, target: str,
         n_rejected.alias("records_rejected"), F.when(~skipped, F.col("_first.reason")).alias("first_error"),
         *[F.col(c).cast("long").alias(c) for c in landing.FINGERPRINT],
         F.lit(recorded_at).cast("timestamp_ntz").alias("recorded_at"), F.lit(load_id).alias("load_id"))
-    # The history commits the load, so it is a single file: one short row per landed file.
-    audit.coalesce(1).write.mode("append").partitionBy("load_id").parquet(f"{target}/history")
+    audit.coalesce(1).write.parquet(f"{target}/history/{load_id}")
     parsed.unpersist()
+    versions.publish(spark, target, number + 1, {"loads": loads + [[load_id, 0]]})
+    merge_loads(spark, target, merged_loads)
     return load_id
 
 

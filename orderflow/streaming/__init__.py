@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep results current as rows and files arrive.
 
 Each job reads a folder of arriving Parquet files, keeps its state in a
-checkpoint folder and writes one output version per micro-batch, keyed by the
-batch id, so a batch replayed after a restart overwrites its own output
-instead of adding to it.
+checkpoint folder and makes each micro-batch's result visible in one step, so
+a batch replayed after a restart adds nothing twice.
 """

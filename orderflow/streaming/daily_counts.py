@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.model import ORDERS
 from orderflow.operators import outcomes as o
-from orderflow.streaming.sinks import latest_batch, write_batch
+from orderflow.streaming.sinks import latest_snapshot, write_snapshot
 
 DAILY_COUNTS = T.StructType([
     T.StructField("order_date", T.DateType()), T.StructField("orders", T.LongType()),
@@ -39,7 +39,7 @@ def start(spark: SparkSession, source: str, sink: str, checkpoint: str,
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = daily_counts(reader.parquet(source))
     writer = (stream.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id))
+              .foreachBatch(lambda df, batch_id: write_snapshot(df, sink, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -47,4 +47,4 @@ def start(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 def result(spark: SparkSession, sink: str) -> DataFrame:
     """The counts as of the last completed batch."""
-    return latest_batch(spark, sink, DAILY_COUNTS)
+    return latest_snapshot(spark, sink, DAILY_COUNTS)

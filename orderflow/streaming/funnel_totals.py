@@ -4,8 +4,7 @@ Order and review rows are merged into one stream of per-order events. A
 stateful operator keyed by ``order_id`` remembers whether the order has
 arrived and whether a positive review was seen, so the positive-review stage
 is counted exactly once per order, whichever side arrives first and however
-late. Each micro-batch emits count deltas, written per batch id; the totals
-are the sum of all deltas.
+late. Each micro-batch emits count deltas, which are added to the totals.
 
 The state is two flags per order and has no timeout, since a review may come
 at any time; ``build_session`` keeps it in the RocksDB state store, so it is
@@ -28,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderflow.model import ORDERS, REVIEWS
 from orderflow.operators import outcomes as o
 from orderflow.plans.funnel import FUNNEL_STAGES
-from orderflow.streaming.sinks import read_batches, write_batch
+from orderflow.streaming.sinks import add_to_totals, totals
 
 EVENT_COLUMNS = ["order_id", "is_order", "approved", "shipped", "arrived", "positive"]
 DELTAS = T.StructType([
@@ -91,8 +90,7 @@ def start(spark: SparkSession, orders_source: str, reviews_source: str, sink: st
     events = order_events(read(ORDERS, orders_source)).unionByName(review_events(read(REVIEWS, reviews_source)))
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in DELTAS.fieldNames()]),
-                    sink, batch_id)
+        add_to_totals(df.agg(*[F.sum(c).alias(c) for c in DELTAS.fieldNames()]), sink, batch_id)
 
     return (deltas(events).writeStream.outputMode("append").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -100,8 +98,6 @@ def start(spark: SparkSession, orders_source: str, reviews_source: str, sink: st
 
 def result(spark: SparkSession, sink: str) -> DataFrame:
     """step_num, step_name, users summed over every batch written so far."""
-    totals = read_batches(spark, sink, DELTAS).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in DELTAS.fieldNames()])
     structs = [F.struct(F.lit(n).cast("int").alias("step_num"), F.lit(name).alias("step_name"),
                         F.col(col).alias("users")) for n, name, col in FUNNEL_STAGES]
-    return totals.select(F.inline(F.array(*structs)))
+    return totals(spark, sink, DELTAS).select(F.inline(F.array(*structs)))

@@ -6,10 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.model import read_table
-from orderflow.sources import landing, review_load
+from orderflow.sources import landing, review_load, versions
 from tests.conftest import data_dir
 
 
@@ -34,13 +35,34 @@ def test_load_is_idempotent_and_audited(spark):
     assert after.count() == base.count() + len(first)
 
 
-def test_stopped_load_leaves_nothing_and_rerun_completes(spark):
+def test_stopped_load_leaves_nothing_and_rerun_completes(spark, monkeypatch):
     lines = read_table(spark, data_dir("sf0.001"), "landing_lines")
     target = tempfile.mkdtemp(prefix="review-load-")
-    # A load that wrote rows but stopped before recording its history.
-    (landing.ingest_landing_reviews(lines).withColumn("load_id", F.lit("stopped"))
-     .write.partitionBy("load_id").parquet(os.path.join(target, "reviews")))
-    assert review_load.loaded_reviews(spark, target).count() == 0
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(review_load.versions, "publish", stop)
+        with pytest.raises(InterruptedError):
+            review_load.load_landed_reviews(spark, lines, target)
+    assert os.listdir(f"{target}/reviews") and os.listdir(f"{target}/history")
+    assert review_load.loaded_reviews(spark, target).count() == review_load.history(spark, target).count() == 0
+    review_load.load_landed_reviews(spark, lines, target)
+    assert _rows(review_load.loaded_reviews(spark, target)) == _rows(landing.ingest_landing_reviews(lines))
+
+
+def test_many_small_loads_are_merged_without_changing_a_row(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "landing_lines")
+    target = tempfile.mkdtemp(prefix="review-load-")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    parts = [names[i::4] for i in range(4)]
+    for part in parts:
+        review_load.load_landed_reviews(spark, lines.filter(F.col("file_name").isin(part)), target, merged_loads=2)
+    assert [times for _, times in versions.newest(spark, target)[1]["loads"]] == [2]
+    assert _rows(review_load.loaded_reviews(spark, target)) == _rows(landing.ingest_landing_reviews(lines))
+    assert _rows(review_load.quarantined(spark, target)) == _rows(landing.landing_rejects(lines))
+    assert review_load.history(spark, target).count() == len(_rows(landing.file_outcomes(lines)))
     review_load.load_landed_reviews(spark, lines, target)
     assert _rows(review_load.loaded_reviews(spark, target)) == _rows(landing.ingest_landing_reviews(lines))
 
