@@ -55,7 +55,28 @@ NOTICES = [
     Notice("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", ("commons attribution 4",)),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", ("public domain",)),
+    Notice("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                   "affero general public license as published by the free software foundation",
+           ("gnu affero general public license",)),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                  "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+           ("with or without fee",)),
+    Notice("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+                    "software and accompanying documentation covered by this license", ("person or organization",)),
+    Notice("boost", "distributed under the boost software license version 1 0", ("boost software license",)),
+    Notice("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications "
+                   "and to alter it and redistribute it freely", ("alter it and redistribute it freely",)),
+    Notice("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license",
+           ("eclipse public license",)),
 ]
+# What follows "SPDX-License-Identifier:" in a source file's header, and the label.
+IDENTIFIERS = {
+    "mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "bsd": "bsd", "mpl": "mpl", "isc": "isc",
+    "bsl": "boost", "zlib": "zlib", "epl": "epl", "unlicense": "unlicense", "cc by 4": "cc-by", "cc by sa": "cc-by-sa",
+    "cc by nc": "cc-by-nc",
+}
+NOTICES += [Notice(label, f"spdx license identifier {name}", (f"license identifier {name}",)) for name, label in IDENTIFIERS.items()]
+
 
 @dataclass(frozen=True)
 class Template:

@@ -114,6 +114,21 @@ def test_standard_license_notices(spark):
     assert found == {0: [("mit", 0, True)], 1: [("apache", 4, True)], 2: [("mit", 0, True)], 3: []}
 
 
+def test_other_license_notices_and_source_headers(spark):
+    texts = {
+        "agpl": "modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "apache": "// Copyright 2020\n// SPDX-License-Identifier: Apache-2.0\npackage main",
+        "lgpl": "/* SPDX-License-Identifier: LGPL-2.1-or-later */",
+        "": "The license identifier of SPDX is a short name. Any license, MIT or not, has one.",
+    }
+    texts["agpl"] = "This program is free software: you can redistribute it and/or " + texts["agpl"]
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {r.doc_id: {p.label for p in r.places if not p.name} for r in find_licenses(docs).collect()}
+    assert found == {i: {label} - {""} for i, label in enumerate(texts)}
+
+
 def test_quality_measures_match_a_plain_count(spark, docs, nothing):
     repeated = "a b c a b c a b\nx y\nx y\n \n \n#$ <b> c a"
     some = docs.union(spark.createDataFrame([(20, repeated, None, "x"), (21, "SPAM!! $$$ " * 60, None, "x")], docs.schema))
