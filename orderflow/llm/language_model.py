@@ -12,16 +12,21 @@ and pair hashes the distinct ones it has, with their counts; the task of that
 range adds them up and answers each block. Frequent words are thus counted within
 blocks before anything is shuffled. In a large corpus, groups of blocks are added
 up first.
+
+Spark reads thousands of rows at once, and a row here holds a whole array. Arrays are
+therefore packed when they are made and unpacked one block or range at a time, so the
+memory of a task follows the stored size of its part and not the size of the arrays.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +44,18 @@ FAN = 256
 STEPS = 4  # histogram cells per doubling of a probability
 
 
-def _bytes(values: np.ndarray, kind: type) -> bytes:
-    return values.astype(kind).tobytes()
+def _packed(values: np.ndarray, kind: type) -> bytes:
+    """``values`` as compressed bytes, after their length."""
+    plain = values.astype(kind).tobytes()
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True), kind)
+
+
+def _joined(pieces: Iterable[bytes], kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(_unpacked(piece, kind) for piece in pieces)])
 
 
 def encode(docs: DataFrame) -> DataFrame:
@@ -57,7 +72,7 @@ def encode(docs: DataFrame) -> DataFrame:
         tokens = place[np.concatenate([part for text in texts for part in ([0], text, [1])])]
         return pd.DataFrame({"block": [number], "doc_id": [[i for i, _, _ in rows]], "learn": [[x for _, _, x in rows]],
                              "sizes": [[len(text) for text in texts]], "n_learned": [sum(len(t) + 1 for t, r in zip(texts, rows) if r[2])],
-                             "words": [words.tobytes()], "tokens": [_bytes(tokens, np.int32)]})
+                             "n_tokens": [len(tokens)], "words": [words.tobytes()], "tokens": [_packed(tokens, np.int32)]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, rows, size = TaskContext.get().partitionId() << 32, [], 0
@@ -73,14 +88,14 @@ def encode(docs: DataFrame) -> DataFrame:
 
     return docs.select("doc_id", "text", "learn").mapInPandas(
         run, "block bigint, doc_id array<bigint>, learn array<boolean>, sizes array<bigint>, n_learned bigint, "
-             "words binary, tokens binary")
+             "n_tokens bigint, words binary, tokens binary")
 
 
 class _Block:
     """One encoded block with the hashes of its word pairs."""
 
     def __init__(self, row) -> None:
-        self.words, tokens = np.frombuffer(row.words, np.uint64), np.frombuffer(row.tokens, np.int32)
+        self.words, tokens = np.frombuffer(row.words, np.uint64), _unpacked(row.tokens, np.int32)
         start = tokens == np.searchsorted(self.words, START)
         at = np.flatnonzero(~start)
         self.word, self.before = tokens[at], tokens[at - 1]
@@ -108,7 +123,7 @@ def _pieces(holder: int, ranges: int, part: range, counted: dict, kind: type) ->
     for name, (keys, counts) in counted.items():
         at = np.searchsorted(keys, edges)
         columns[name] = [piece.tobytes() for piece in np.split(keys, at)]
-        columns[f"{name}_n"] = [_bytes(piece, kind) for piece in np.split(counts, at)]
+        columns[f"{name}_n"] = [_packed(piece, kind) for piece in np.split(counts, at)]
     return pd.DataFrame(columns)
 
 
@@ -135,11 +150,11 @@ class _Sums:
         self.sizes = keys.map(len).to_numpy() // 8
         self.keys, self.place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
         # Whole numbers below 2 ** 53 are exact as doubles.
-        self.counts = np.bincount(self.place, np.frombuffer(b"".join(counts), kind), len(self.keys)).astype(np.uint64)
+        self.counts = np.bincount(self.place, _joined(counts, kind), len(self.keys)).astype(np.uint64)
 
     def per_piece(self, totals: np.ndarray) -> list[bytes]:
         """``totals`` of the distinct hashes, in the shape of the pieces."""
-        return [piece.tobytes() for piece in np.split(totals[self.place], np.cumsum(self.sizes)[:-1])]
+        return [_packed(piece, np.uint64) for piece in np.split(totals[self.place], np.cumsum(self.sizes)[:-1])]
 
 
 def _answers(requests: DataFrame, holders: int, fan: int, level: int, levels: int) -> DataFrame:
@@ -168,7 +183,7 @@ def _answers(requests: DataFrame, holders: int, fan: int, level: int, levels: in
 
     def spread(group: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         above = above.sort_values("range")
-        words, pairs = (found.per_piece(np.frombuffer(b"".join(above[name]), np.uint64))
+        words, pairs = (found.per_piece(_joined(above[name], np.uint64))
                         for name, found in zip(("word_n", "pair_n"), sums(group)))
         return pd.DataFrame({"block": group["block"], "range": group["range"], "word_n": words, "pair_n": pairs,
                              "distinct": int(above["distinct"].sum())})
@@ -191,23 +206,21 @@ class Counts:
 
     def apply(self, use: Callable[[_Block, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
         """``use(block, word, before, pair)`` for each block, with three counts per token."""
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for row in batch.itertuples():
-                    parts = sorted(row.parts, key=lambda part: part["range"])
-                    words, pairs = (np.frombuffer(b"".join(bytes(p[name]) for p in parts), np.uint64).astype(float)
-                                    for name in ("word_n", "pair_n"))
-                    block = _Block(row)
-                    yield use(block, words[block.word], words[block.before], pairs[block.pair])
+        def run(blocks: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+            parts = parts.sort_values("range")
+            words, pairs = (_joined(parts[name], np.uint64).astype(float) for name in ("word_n", "pair_n"))
+            block = _Block(next(blocks.itertuples()))
+            return use(block, words[block.word], words[block.before], pairs[block.pair])
 
-        parts = self.answers.groupBy("block").agg(F.collect_list(F.struct("range", "word_n", "pair_n")).alias("parts"))
-        return self.blocks.join(parts, "block").mapInPandas(run, schema)
+        # One block at a time: with all of a task's blocks at once, memory would grow with the corpus.
+        parts = self.answers.select("block", "range", "word_n", "pair_n")
+        return self.blocks.groupBy("block").cogroup(parts.groupBy("block")).applyInPandas(run, schema)
 
 
 def count(docs: DataFrame) -> Counts:
     """Encode ``docs`` (``doc_id, text, learn``) and count the words and pairs of those with ``learn``."""
     blocks = saved(encode(docs), "text-blocks")
-    sums = blocks.agg(F.sum("n_learned").alias("learned"), F.sum(F.length("tokens") / 4).alias("all"), F.count(F.lit(1)).alias("blocks")).first()
+    sums = blocks.agg(F.sum("n_learned").alias("learned"), F.sum("n_tokens").alias("all"), F.count(F.lit(1)).alias("blocks")).first()
     ranges = 1 + int(sums["all"] or 0) // RANGE_TOKENS
     levels = next(n for n in range(1, 65) if FAN ** n >= ranges)
     fan = next(n for n in range(1, FAN + 1) if n ** levels >= ranges)

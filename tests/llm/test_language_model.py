@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from orderflow.llm import language_model
@@ -76,3 +77,15 @@ def test_a_corpus_counted_in_levels_scores_the_same(spark, rows, monkeypatch):
     for r in score_texts(docs).collect():
         assert (r.n_tokens, r.n_known, r.train_tokens) == (once[r.doc_id].n_tokens, once[r.doc_id].n_known, once[r.doc_id].train_tokens)
         assert (r.base_score, r.score) == pytest.approx((once[r.doc_id].base_score, once[r.doc_id].score))
+
+
+def test_counts_are_stored_and_read_packed(spark):
+    # One frequent pair and many rare ones: whole numbers of eight bytes each, nearly all of them small.
+    rnd = random.Random(5)
+    rows = [(i, " ".join(f"w{rnd.randrange(30_000)}" for _ in range(400)), True) for i in range(400)]
+    counts = language_model.count(spark.createDataFrame(rows, "doc_id long, text string, learn boolean").coalesce(1))
+    stored = counts.answers.selectExpr("sum(length(word_n) + length(pair_n))").first()[0]
+    assert stored < 8 * 400 * 400 / 4
+    # Blocks meet their counts one at a time, never as one list for a whole task.
+    scored = counts.apply(lambda block, word, before, pair: pd.DataFrame({"n": [len(word)]}), "n long")
+    assert "collect_list" not in scored._jdf.queryExecution().toString() and scored.groupBy().sum("n").first()[0] == 400 * 401
