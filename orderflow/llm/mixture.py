@@ -1,15 +1,16 @@
 """Mixing sources to target weights along a training run.
 
-Each source has a schedule: its sampling rate moves linearly over training
-progress from 0 to 1. The integral of the schedule is the share of the
-source's words consumed so far. A document lies at some word offset of its
-source's shuffled stream, so inverting the integral gives the moment in training
-at which that offset is reached: the document's position. Sources that must
-give more words than they have pass through their stream twice.
+Each source has a schedule: its sampling rate moves linearly from the start of
+training to its end. The integral of the schedule is the share of the source's
+words consumed so far. A document lies at some word offset of its source's shuffled
+stream, so inverting the integral gives the moment at which that offset is reached.
+The words that all sources have given by then, as a share of the whole mix, are the
+document's position: half of the mix lies before position 0.5. Sources that must give
+more words than they have pass through their stream twice.
 
 Documents are never ordered in one place. A source's stream is cut into cells by
-a hash of the document id; only word totals per cell are gathered, and a
-document's offset follows from its cell's running total.
+a hash of the document id. A document's offset is the total of the cells before its own
+plus the words before it in its cell.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class Plan:
     ``weights`` repeat over the sources in code-point order, NULL last. ``total`` is
     the size of the mix as a share of all words. ``ramps`` repeat likewise: the
     sampling rate at the end of training over that at its start (1: constant).
-    ``cells`` per source bounds what is gathered: one number each.
+    ``cells`` per source are ordered apart, and bound what is gathered: one number each.
     """
 
     weights: tuple[float, ...] = (3, 1, 2)
@@ -75,17 +76,26 @@ def source_targets(sizes: DataFrame, plan: Plan) -> DataFrame:
                         F.when(common.isNull(), limit).otherwise(F.least(limit, common["rate"] * F.col("weight"))).alias("target"))
 
 
-def source_streams(docs: DataFrame, plan: Plan) -> DataFrame:
-    """One row per source and cell of its stream: the source's size, target and ramp, the words in the
-    cell and ``before`` it. At most ``plan.cells`` rows per source, whatever the number of documents."""
-    place = _stream_place(plan)
-    cells = saved(docs.groupBy("source", F.floor(place * plan.cells).cast("int").alias("cell"))
-                  .agg(F.sum(word_count()).alias("cell_size")), "mixture-cells")
+def _cell(plan: Plan) -> Column:
+    return F.floor(_stream_place(plan) * plan.cells).cast("int")
+
+
+def source_streams(sizes: DataFrame, plan: Plan) -> DataFrame:
+    """One row per source and cell of its stream: the source's size, target and ramp, the words ``before`` the
+    cell, and the pace of the whole mix. At most ``plan.cells`` rows per source, whatever the number of documents.
+
+    The mix has given ``steady * m + rising * m * m`` of its words at moment ``m``.
+    """
+    cells = saved(sizes.groupBy("source", _cell(plan).alias("cell")).agg(F.sum("size").alias("cell_size")), "mixture-cells")
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), plan)
+    everything, slope = Window.partitionBy(), F.col("ramp") - 1
+    started = F.col("target") / (1 + slope / 2)
+    targets = targets.withColumns({"steady": F.try_divide(F.sum(started).over(everything), F.sum("target").over(everything)),
+                                   "rising": F.try_divide(F.sum(started * slope / 2).over(everything), F.sum("target").over(everything))})
     before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("before", F.coalesce(F.sum("cell_size").over(before), F.lit(0)))
     return saved(cells.alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
-                 .select("c.*", "t.source_size", "t.target", "t.ramp"), "mixture-streams")
+                 .select("c.*", "t.source_size", "t.target", "t.ramp", "t.steady", "t.rising"), "mixture-streams")
 
 
 def word_count() -> Column:
@@ -99,26 +109,38 @@ def _moment(share: Column, ramp: Column) -> Column:
     return F.when(slope == 0, share).otherwise((F.sqrt(1 + 2 * slope * area) - 1) / slope)
 
 
-def with_positions(docs: DataFrame, plan: Plan = Plan()) -> DataFrame:
+def document_positions(sizes: DataFrame, plan: Plan) -> DataFrame:
+    """One row per ``source`` and ``doc_id`` of ``sizes`` (these and ``size``, in words) with its ``mix``."""
+    sizes = saved(sizes.groupBy("source", "doc_id").agg(F.sum("size").alias("size")), "mixture-sizes")
+    streams = source_streams(sizes, plan).withColumnRenamed("source", "of")
+    earlier = Window.partitionBy("source", "cell").orderBy(_stream_place(plan), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_cell = sizes.withColumn("cell", _cell(plan)).withColumn("in_cell", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    placed = in_cell.join(streams.withColumnRenamed("cell", "of_cell"), F.col("source").eqNullSafe(F.col("of")) & (F.col("cell") == F.col("of_cell")))
+    offset = F.col("before") + F.col("in_cell")
+    shares = F.array(*((offset + k * F.col("source_size")) / F.col("target") for k in range(MAX_PASSES)))
+
+    def position(share: Column) -> Column:
+        moment = _moment(share, F.col("ramp"))
+        return moment * (F.col("steady") + F.col("rising") * moment)
+
+    positions = F.when(F.col("target") > 0, F.transform(F.filter(shares, lambda x: x < 1), position))
+    return placed.select("source", "doc_id", F.struct("source_size", "target", F.coalesce(
+        positions, F.array().cast("array<double>")).alias("positions")).alias("mix"))
+
+
+def with_positions(docs: DataFrame, plan: Plan = Plan(), size: Column | None = None) -> DataFrame:
     """Add ``mix``: the source's size and target in words, and the document's ``positions`` in training.
 
     There is one position, from 0 to below 1, per pass that takes the document: none
     to two. Every row of ``docs`` is returned; a column named ``mix`` is replaced.
     Rows alike in source and ``doc_id`` get the same positions. Texts that are NULL or
-    empty count no words. The choice depends on the data and ``plan.seed`` only, so
-    reruns agree.
+    empty count no words; ``size`` replaces the count of the words in ``text``. The choice
+    depends on the data and ``plan.seed`` only, so reruns agree.
     """
-    place = _stream_place(plan)
-    streams = source_streams(docs, plan).select(F.struct("*").alias("mix"))
-    s = F.col("mix")
-    in_cell = place * plan.cells - s["cell"]
-    offset = s["before"] + in_cell * s["cell_size"]
-    shares = F.array(*((offset + k * s["source_size"]) / s["target"] for k in range(MAX_PASSES)))
-    positions = F.when(s["target"] > 0, F.transform(F.filter(shares, lambda x: x < 1), lambda x: _moment(x, s["ramp"])))
-    return (docs.drop("mix").join(streams, F.col("source").eqNullSafe(s["source"])
-                                  & (F.floor(place * plan.cells).cast("int") == s["cell"]))
-            .withColumn("mix", F.struct(s["source_size"].alias("source_size"), s["target"].alias("target"),
-                                        F.coalesce(positions, F.array().cast("array<double>")).alias("positions"))))
+    sizes = docs.select("source", "doc_id", (word_count() if size is None else size).alias("size"))
+    placed = document_positions(sizes, plan).select(F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id"), "mix")
+    return docs.drop("mix").join(placed, F.col("source").eqNullSafe(F.col("_source"))
+                                 & F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_source", "_doc_id")
 
 
 def placed_documents(docs: DataFrame, plan: Plan = Plan()) -> DataFrame:
@@ -131,9 +153,12 @@ def placed_documents(docs: DataFrame, plan: Plan = Plan()) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document, its size in words and how many of them the mix takes, repeats counted."""
-    size = word_count()
-    placed = with_positions(read(spark, folder, "documents").select("doc_id", "source", "text"))
+    """Per stored document, its size in words and how many of them the mix takes, repeats counted.
+
+    Rows are in training order, by their first position; documents that the mix leaves out come last.
+    """
+    sizes = saved(read(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")), "document-sizes")
+    placed = with_positions(sizes, size=F.col("size"))
     positions = F.col("mix.positions")
-    return placed.select("doc_id", size.alias("size"), "mix.source_size", "mix.target",
-                         (size * F.size(positions)).alias("taken"), positions.alias("positions"))
+    return placed.select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.size(positions)).alias("taken"),
+                         positions.alias("positions")).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

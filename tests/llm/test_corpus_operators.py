@@ -117,6 +117,22 @@ def test_mixture_meets_its_targets(spark):
     assert all(a.position <= b.position for a, b in zip(stream, stream[1:])) and placed_documents(docs.limit(0)).count() == 0
 
 
+def test_positions_follow_the_words_before_a_document(spark):
+    # Sizes differ a hundredfold, so a place guessed from the number of documents would be far off.
+    sizes = {i: 500 if i % 10 == 0 else 5 for i in range(900)}
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), "abc"[i % 3], "x") for i, n in sizes.items()], DOCS)
+    stream = placed_documents(docs, Plan(cells=2)).select("doc_id", "source", "position").collect()
+    given, total = 0, sum(sizes[r.doc_id] for r in stream)
+    for r in stream:
+        # A position is the share of the mix that lies before it; each source adds at most one document of error.
+        assert abs(r.position * total - given) <= 3 * 500
+        given += sizes[r.doc_id]
+    for source in "abc":
+        mix = with_positions(docs, Plan(cells=2)).filter(F.col("source") == source)
+        taken = mix.agg(F.sum(F.size(F.split("text", " ")) * F.size("mix.positions")), F.first("mix.target")).first()
+        assert 0 <= taken[0] - taken[1] < 500
+
+
 def test_chats_read_back_exactly(spark):
     turns = [("user", r"\### Assistant: </turn> ok"), ("assistant", "a\\</turn>\n### user: b"), (None, None), ("assistant", "")]
     rows = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn int, role string, text string")
