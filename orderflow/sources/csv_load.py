@@ -90,7 +90,7 @@ def coerce(raw: DataFrame, schema: T.StructType) -> DataFrame:
     Reasons, first failing rule wins: ``field_count`` (the parser flagged the
     row), ``bad_<column>`` for a value that is not of the declared type.
     """
-    typed, checks = [], []
+    typed = []
     for f in schema.fields:
         text = normalize_nulls(F.col(f.name))
         if isinstance(f.dataType, T.LongType):
@@ -101,14 +101,15 @@ def coerce(raw: DataFrame, schema: T.StructType) -> DataFrame:
             value, _ = parse_timestamp(text)
         else:
             value = text
-        ok = text.isNull() | value.isNotNull()
         typed.append(value.cast(f.dataType).alias(f.name))
-        checks.append((f.name, ok))
+    # The reasons look at finished values, so that each value is parsed once.
+    rows = raw.select(*typed, F.struct(*schema.fieldNames()).alias("_texts"), CORRUPT, "source_file")
     reason = F.when(F.col(CORRUPT).isNotNull(), "field_count")
-    for name, ok in checks:
-        reason = reason.when(~ok, f"bad_{name}")
-    record = F.coalesce(CORRUPT, F.to_csv(F.struct(*schema.fieldNames()), RECORD_OPTIONS))
-    return raw.select(*typed, reason.alias("reason"), "source_file", F.when(reason.isNotNull(), record).alias("raw_record"))
+    for name in schema.fieldNames():
+        reason = reason.when(normalize_nulls(F.col("_texts")[name]).isNotNull() & F.col(name).isNull(), f"bad_{name}")
+    record = F.coalesce(CORRUPT, F.to_csv("_texts", RECORD_OPTIONS))
+    return rows.withColumn("reason", reason).select(
+        *schema.fieldNames(), "reason", "source_file", F.when(F.col("reason").isNotNull(), record).alias("raw_record"))
 
 
 def load_table(spark: SparkSession, source: str, name: str, schema: T.StructType, target: str,
@@ -203,9 +204,13 @@ def load_history(spark: SparkSession, target: str, table: str | None = None,
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row, one boolean: whether ``a`` and ``b`` hold the same rows as multisets."""
-    diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-    return diff.agg((F.count(F.lit(1)) == 0).alias("same_content"))
+    """One row, one boolean: whether ``a`` and ``b`` hold the same rows as multisets.
+
+    Every row is shuffled once: those of ``a`` count up, those of ``b`` down.
+    """
+    both = a.withColumn("_times", F.lit(1)).unionByName(b.withColumn("_times", F.lit(-1)))
+    different = both.groupBy(*a.columns).agg(F.sum("_times").alias("_times")).filter(F.col("_times") != 0)
+    return different.agg((F.count(F.lit(1)) == 0).alias("same_content"))
 
 
 def create_tables(spark: SparkSession, namespace: str, schemas: dict[str, T.StructType], location: str) -> None:

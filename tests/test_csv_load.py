@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import random
@@ -9,9 +10,12 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.model import CUSTOMERS, ORDERS, REVIEWS
-from orderflow.sources.csv_load import CORRUPT, CSV_OPTIONS, create_tables, file_lines, load_history, load_table, loaded_rows, read_csv_records, rejected_rows
+from orderflow.sources.csv_load import (
+    CORRUPT, CSV_OPTIONS, coerce, create_tables, file_lines, load_history, load_table, loaded_rows, read_csv_records, rejected_rows, same_rows,
+)
 
 # Made-up customer export rows for the test.
 CUSTOMERS_CSV = (
@@ -161,3 +165,20 @@ def test_refresh_publishes_tables_and_csv(spark, small, monkeypatch):
     lines = open(files[0]).read().split("\n")
     assert lines[0] == "STEP_NUM,STEP_NAME,USERS,PCT_OF_TOTAL,STEP_CONVERSION_PCT,USERS_LOST,DROP_OFF_PCT"
     assert lines[1].startswith("1,Created,") and lines[1].endswith(",100.00,,,")
+
+
+def test_each_value_is_parsed_once(spark):
+    # A made-up row; the reason of a reject asks for the value of every column.
+    raw = spark.createDataFrame([("r1", "2018-01-02 03:04:05", "2018-01-02", "2018-02-30", None, "f")],
+                                f"id string, a string, b string, c string, {CORRUPT} string, source_file string")
+    schema = T.StructType([T.StructField("id", T.StringType()), *(T.StructField(c, T.TimestampNTZType()) for c in "abc")])
+    rows = coerce(raw, schema)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp") <= 3
+    assert rows.first()[:5] == ("r1", dt.datetime(2018, 1, 2, 3, 4, 5), dt.datetime(2018, 1, 2), None, "bad_c")
+
+
+def test_rows_are_compared_in_one_shuffle(spark):
+    rows = [("a", 1), ("a", 1), (None, 2), ("", None)]
+    a, again, less, other = (spark.createDataFrame(r, "x string, n long") for r in (rows, rows[::-1], rows[1:], [*rows[1:], ("", None)]))
+    assert [same_rows(a, b).first()[0] for b in (again, less, other)] == [True, False, False] and not same_rows(less, a).first()[0]
+    assert same_rows(a, again)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
