@@ -65,12 +65,16 @@ class StandingTable:
         return self.rows().select("_metadata.file_path").distinct().count() if self.folders() else 0
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> bool:
-        """Merge the files of many small deliveries without changing a row; False if there is nothing to merge."""
+        """Merge the files of many small deliveries without changing a row; False if there is nothing to merge.
+
+        A merged file holds ``rows_per_file`` rows or more: each is written by the task that reads its
+        parts, so no row is shuffled.
+        """
         rows = self.rows()
         wanted = max(1, rows.count() // rows_per_file)
         if self.data_files() <= wanted:
             return False
-        self.replace(rows.repartition(wanted))
+        self.replace(rows.coalesce(wanted))
         return True
 
     def remove_replaced(self) -> list[str]:

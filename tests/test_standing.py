@@ -39,6 +39,16 @@ def test_deliveries_are_added_once_and_merged_without_a_change(spark):
     assert table.append(spark.createDataFrame(SOLD[:1], SELLERS), "e") and table.rows().count() == 5
 
 
+def test_merging_files_shuffles_no_row(spark, monkeypatch):
+    table, plans = StandingTable(spark, tempfile.mkdtemp(prefix="standing-"), SELLERS), []
+    for name in "abcd":
+        table.append(spark.createDataFrame(SOLD, SELLERS), name)
+    replace = table.replace
+    monkeypatch.setattr(table, "replace", lambda rows: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), replace(rows)))
+    assert table.compact(rows_per_file=8) and table.data_files() <= 2 and rows_of(table.rows()) == sorted(SOLD * 4, key=str)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_a_stopped_change_is_never_read(spark, monkeypatch):
     table = StandingTable(spark, tempfile.mkdtemp(prefix="standing-"), SELLERS)
     table.append(spark.createDataFrame(SOLD[:1], SELLERS), "a")
