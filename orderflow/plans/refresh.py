@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,30 @@ ONE_DECIMAL = {
 }
 
 
+# Per table that several analyses join or group by the same key: that key and the columns they read.
+KEYED_COLUMNS = {
+    "orders": ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+               "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"),
+    "customers": ("customer_id", "customer_state"),
+    "order_items": ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
+    "payments": ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
+    "reviews": ("order_id", "review_id", "review_score", "review_answer_timestamp"),
+}
+
+
+def keyed_tables(spark: SparkSession, t: Tables) -> tuple[Tables, list[DataFrame]]:
+    """``t`` with its large tables dealt out by key once, and the frames to unpersist afterwards.
+
+    The rows of a key then lie in the same partition of every table, so analyses that join,
+    group or pick by it do not shuffle the tables again. They are kept on disk, which leaves
+    the memory to the analyses.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = {field: getattr(t, field).select(*columns).repartition(partitions, columns[0]).persist(StorageLevel.DISK_ONLY)
+            for field, columns in KEYED_COLUMNS.items()}
+    return Tables(*[kept.get(field, lambda field=field: getattr(t, field)) for field in Tables.FIELDS]), list(kept.values())
+
+
 def published(spark: SparkSession, root: str) -> str | None:
     """The folder of the results that are current: ``tables/{analysis}`` and ``csv/{analysis}`` of one run."""
     run = versions.newest(spark, root)[1].get("run")
@@ -72,13 +97,18 @@ def analytics_refresh(spark: SparkSession, t: Tables, root: str, namespace: str
     current. Until then, and after a stop, the earlier results stay as they were.
     """
     number, run = versions.newest(spark, root)[0], uuid.uuid4().hex[:12]
-    for name, analysis in ANALYSES.items():
-        # Computed once; the table and the CSV file are both written from it, in its order.
-        result = analysis(t).cache()
-        result.write.parquet(f"{root}/runs/{run}/tables/{name}")
-        decimals = {f.name: (1 if f.name in ONE_DECIMAL else 2) for f in result.schema.fields}
-        export_csv(result, f"{root}/runs/{run}/csv/{name}", decimals=decimals, one_file=True)
-        result.unpersist()
+    keyed, kept = keyed_tables(spark, t)
+    try:
+        for name, analysis in ANALYSES.items():
+            # Computed once; the table and the CSV file are both written from it, in its order.
+            result = analysis(keyed).cache()
+            result.write.parquet(f"{root}/runs/{run}/tables/{name}")
+            decimals = {f.name: (1 if f.name in ONE_DECIMAL else 2) for f in result.schema.fields}
+            export_csv(result, f"{root}/runs/{run}/csv/{name}", decimals=decimals, one_file=True)
+            result.unpersist()
+    finally:
+        for frame in kept:
+            frame.unpersist()
     versions.publish(spark, root, number + 1, {"run": run})
     attach(spark, root, namespace)
     counts = [spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("result_rows")).select(

@@ -70,14 +70,17 @@ def sentiment(score: Column) -> Column:
 
 
 def review_diagnosis(t: Tables) -> DataFrame:
-    """Lateness of delivered orders by the sentiment of the review that stands for each order."""
-    delivered = (one_row_per_order(t.orders.filter(o.delivered_with_arrival()))
-                 .join(t.customers.select("customer_id"), "customer_id", "left_semi"))
-    review = latest_review(t.reviews.join(delivered.select("order_id"), "order_id", "left_semi")).select(
-        "order_id", "review_score")
-    late = o.days_late()
+    """Lateness of delivered orders by the sentiment of the review that stands for each order.
+
+    Customers are checked before repeated order rows are collapsed, so collapsing them and
+    joining the reviews share one shuffle by order.
+    """
+    spans = t.orders.filter(o.delivered_with_arrival()).select(
+        "order_id", "customer_id", o.days_late().alias("late"), o.delivery_days().alias("total"))
+    delivered = one_row_per_order(spans.join(t.customers.select("customer_id"), "customer_id", "left_semi"))
+    review = latest_review(t.reviews).select("order_id", "review_score")
     joined = delivered.join(review, "order_id", "inner").select(
-        sentiment(F.col("review_score")).alias("sentiment"), late.alias("late"), o.delivery_days().alias("total"))
+        sentiment(F.col("review_score")).alias("sentiment"), "late", "total")
     return (joined.groupBy("sentiment")
             .agg(_n().alias("orders"),
                  o.mean_where(F.col("late"), None, 1).alias("avg_days_late"),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from orderflow.functions import hours_between, pct
 from orderflow.model import TABLE_SCHEMAS, tables_from
-from orderflow.plans import audit, explore, funnel, root_cause, segments, trends
+from orderflow.plans import audit, explore, funnel, refresh, root_cause, segments, trends
 
 T0 = dt.datetime(2018, 3, 1, 10, 0, 0)
 
@@ -203,3 +204,49 @@ def test_funnel_and_revenue_scan_orders_once(medium):
         plan = df._jdf.queryExecution().executedPlan().toString()
         scans = re.findall(r"FileScan parquet[^\n]*shop_orders\.parquet", plan)
         assert len(scans) == 1, (name, len(scans))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as on large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffles(df, key=""):
+    """Shuffles by ``key`` that the joins, groups and windows of ``df`` need."""
+    return len(re.findall(rf"Exchange hashpartitioning\({key}.*ENSURE_REQUIREMENTS", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_refresh_shuffles_tables_by_order_once(spark, no_broadcast, monkeypatch, tmp_path):
+    o = order("o1", approved=T0, carrier=T0, arrived=ts(2018, 3, 10))
+    t = make(spark, orders=[o, o, order("o2", customer="c2")], items=[item("o1", 1), item("o1", 2)],
+             payments=[("o1", 1, "boleto", 1, 22.0)], reviews=[review("r1", "o1", 5), review("r2", "o3", 1)])
+    found = {}
+
+    def watched(name, analysis):
+        def run(tables):
+            # Spark knows how the kept tables are laid out once they are read.
+            analysis(tables).collect()
+            found[name] = shuffles(analysis(tables), "order_id")
+            return analysis(tables)
+        return run
+
+    names = ("quality_audit", "funnel_by_payment_type", "reviews_by_delivery_delay", "revenue_impact")
+    plain = {name: refresh.ANALYSES[name] for name in names}
+    monkeypatch.setattr(refresh, "ANALYSES", {name: watched(name, analysis) for name, analysis in plain.items()})
+    refresh.analytics_refresh(spark, t, str(tmp_path), "analytics_shuffles")
+    assert found == dict.fromkeys(names, 0)
+    for name, analysis in plain.items():
+        assert spark.table(f"analytics_shuffles.{name}").collect() == analysis(t).collect()
+
+
+def test_review_diagnosis_shuffles_orders_once_per_join(spark, no_broadcast):
+    o = order("o1", arrived=ts(2018, 3, 22))
+    t = make(spark, orders=[o, o, order("o2", arrived=ts(2018, 3, 22), customer="c9")],
+             reviews=[review("r1", "o1", 5), review("r2", "o1", 1, ts(2018, 4, 2)), review("r3", "o2", 5)])
+    result = root_cause.review_diagnosis(t)
+    # Orders and customers by customer, both orders and reviews by order, and the groups.
+    assert shuffles(result) == 5
+    assert [(r.sentiment, r.orders, r.avg_days_late) for r in result.collect()] == [("Negative (1-2 stars)", 1, 2.0)]
